@@ -2,6 +2,7 @@ import math
 import os
 import time
 from datetime import datetime, timezone
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -46,26 +47,43 @@ def duck(root: str):
     return con
 
 
-def _norm(v, places):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        r = round(v, places)
-        return 0.0 if r == 0 else r
+def _norm(v):
+    if isinstance(v, Decimal):
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, places) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def normalize(rows, places=6):
-    out = [tuple(_norm(x, places) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3) + 0.0
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def normalize(rows):
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(_coarse(x))) for x in r))
+
+
+def same_value(a, b, rel=1e-9, abs_tol=1e-9):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
 
 
 def sql_rows(root: str, sql: str):
@@ -76,9 +94,9 @@ def sql_rows(root: str, sql: str):
         con.close()
 
 
-def assert_same_rows(df, root, sql, places=6):
-    got = normalize([tuple(r) for r in df.collect()], places)
-    want = normalize(sql_rows(root, sql), places)
+def assert_same_rows(df, root, sql, rel=1e-9):
+    got = normalize([tuple(r) for r in df.collect()])
+    want = normalize(sql_rows(root, sql))
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for g, w in zip(got, want):
-        assert g == w, f"row differs:\n got  {g}\n want {w}"
+        assert same_value(g, w, rel, rel), f"row differs:\n got  {g}\n want {w}"
