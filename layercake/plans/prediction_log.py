@@ -350,3 +350,61 @@ UNION_PREDICTIONS_SQL = "WITH " + CURRENT_SQL + """,
 r AS (SELECT prediction_id, row_id, prediction FROM cur WHERE run_id = (SELECT min(run_id) FROM predictions))
 SELECT 1 AS source, * FROM r UNION ALL SELECT 2 AS source, * FROM r
 """
+
+
+def _store_key(root: str) -> str:
+    import hashlib
+
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def merge_predictions_current(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Upsert the prediction log into a persistent table keyed by prediction_id.
+
+    The latest-arrived delivery of every id wins; identical redeliveries
+    collapse, and merging the same input again yields the same table.
+    Without ``store`` the table lives below the work folder, one per input.
+    """
+    from layercake.session import job_dir
+    from layercake.sources import stores
+
+    target = store or job_dir(spark, "predictions_current", _store_key(root))
+    log = Tables(spark, root).predictions
+    return stores.upsert_latest(spark, target, log, "prediction_id", "arrived_at")
+
+
+MERGE_PREDICTIONS_CURRENT_SQL = "WITH " + CURRENT_SQL + """
+SELECT prediction_id, run_id, model_id, row_id, label, prediction, score, scored_at, arrived_at FROM cur
+"""
+
+
+def meta_table_from_predictions(
+    spark: SparkSession, root: str, dataset_id: int = 1003, out_dir: str | None = None
+) -> DataFrame:
+    """Wide meta table of one data set from stored predictions, written by split and read back.
+
+    Columns: row_id, split, label and ``meta`` -- one prediction per model of
+    the data set in model_id order (null where a model has none).
+    """
+    from layercake.sources import stores
+
+    t = Tables(spark, root)
+    models = t.models.filter(F.col("dataset_id") == F.lit(dataset_id))
+    chosen = chosen_predictions(current_predictions(t.predictions)).join(
+        models.select("model_id"), "model_id", "left_semi"
+    )
+    points = t.points.filter(F.col("dataset_id") == F.lit(dataset_id))
+    wide = meta.meta_wide(chosen, points, models)
+    out = out_dir or stores.fresh_dir(spark, "meta_table", str(dataset_id))
+    wide.write.partitionBy("split").parquet(out)
+    return spark.read.parquet(out).select("row_id", "split", "label", "meta")
+
+
+META_TABLE_FROM_PREDICTIONS_SQL = "WITH " + CHOSEN_SQL + """,
+mm AS (SELECT model_id, row_number() OVER (ORDER BY model_id) AS pos, count(*) OVER () AS width
+       FROM models WHERE dataset_id = 1003),
+agg AS (SELECT c.row_id, any_value(mm.width) AS width, map_from_entries(list({'k': mm.pos, 'v': c.prediction})) AS m
+        FROM chosen c JOIN mm USING (model_id) GROUP BY c.row_id)
+SELECT p.row_id, p.split, p.label, list_transform(range(1, width + 1), lambda i: map_extract_value(m, i)) AS meta
+FROM agg JOIN points p USING (row_id) WHERE p.dataset_id = 1003
+"""

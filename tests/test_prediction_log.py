@@ -37,3 +37,20 @@ def test_matches_sql(spark, small_root, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_root, name, sql):
     assert_same_rows(getattr(pl, name)(spark, odd_root), odd_root, sql)
+
+
+def test_merge_is_idempotent_and_matches_sql(spark, odd_root, tmp_path):
+    store = str(tmp_path / "store")
+    first = pl.merge_predictions_current(spark, odd_root, store=store)
+    assert_same_rows(first, odd_root, pl.MERGE_PREDICTIONS_CURRENT_SQL)
+    again = pl.merge_predictions_current(spark, odd_root, store=store)
+    assert_same_rows(again, odd_root, pl.MERGE_PREDICTIONS_CURRENT_SQL)
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_meta_table_written_by_split(spark, request, which, tmp_path):
+    root = request.getfixturevalue(which)
+    out = str(tmp_path / "meta")
+    got = pl.meta_table_from_predictions(spark, root, out_dir=out)
+    assert_same_rows(got, root, pl.META_TABLE_FROM_PREDICTIONS_SQL)
+    assert sorted(p for p in __import__("os").listdir(out) if p.startswith("split=")) == ["split=test", "split=train"]
