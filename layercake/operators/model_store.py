@@ -126,3 +126,31 @@ def tree_leaves(points: DataFrame, trees: DataFrame, models: DataFrame, datasets
         F.get(F.col("leaf"), F.col("leaf_id")).alias("leaf_value"),
         "weight",
     )
+
+
+def hard_votes(leaves: DataFrame) -> DataFrame:
+    """One vote per tree; the class with most votes wins, ties to the smallest class.
+
+    The walk emits all trees of a model for one point together, so the
+    per-(model, point, class) counts are combined inside each task before
+    the shuffle.
+    """
+    votes = (
+        leaves.filter(F.col("leaf_value").isNotNull())
+        .groupBy("model_id", "row_id", "leaf_value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    best = votes.groupBy("model_id", "row_id").agg(
+        F.max(F.struct(F.col("n"), (-F.col("leaf_value")).alias("neg"))).alias("_b")
+    )
+    return best.select(
+        "model_id", "row_id", (-F.col("_b.neg")).alias("prediction"), F.col("_b.n").cast("int").alias("votes")
+    )
+
+
+def boosted_margins(leaves: DataFrame) -> DataFrame:
+    """Weighted sum of leaf values per (model, point); class 1 when positive."""
+    from layercake.functions.vectors import sign_class
+
+    margins = leaves.groupBy("model_id", "row_id").agg(F.sum(F.col("weight") * F.col("leaf_value")).alias("margin"))
+    return margins.select("model_id", "row_id", "margin", sign_class("margin").alias("prediction"))

@@ -204,18 +204,7 @@ def tree_leaf_assignment(spark: SparkSession, root: str) -> DataFrame:
 def score_tree_ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Forest and decision-tree predictions by one vote per tree; ties go to the smallest class."""
     families = ("random_forest", "decision_tree")
-    leaves = _tree_leaves(spark, root, families)
-    votes = (
-        leaves.filter(F.col("leaf_value").isNotNull())
-        .groupBy("model_id", "row_id", "leaf_value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    best = votes.groupBy("model_id", "row_id").agg(
-        F.max(F.struct(F.col("n"), (-F.col("leaf_value")).alias("neg"))).alias("_b")
-    )
-    scored = best.select(
-        "model_id", "row_id", (-F.col("_b.neg")).alias("prediction"), F.col("_b.n").cast("int").alias("votes")
-    )
+    scored = ms.hard_votes(_tree_leaves(spark, root, families))
     missing = _unusable_points(spark, root, families).select(
         "model_id", "row_id", F.lit(None).cast("double").alias("prediction"), F.lit(None).cast("int").alias("votes")
     )
@@ -225,9 +214,7 @@ def score_tree_ensemble(spark: SparkSession, root: str) -> DataFrame:
 def score_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Boosted-tree margins (weighted sum of leaf values) and classes (1 when the margin is positive)."""
     families = ("boosted_trees",)
-    leaves = _tree_leaves(spark, root, families)
-    margins = leaves.groupBy("model_id", "row_id").agg(F.sum(F.col("weight") * F.col("leaf_value")).alias("margin"))
-    scored = margins.select("model_id", "row_id", "margin", sign_class("margin").alias("prediction"))
+    scored = ms.boosted_margins(_tree_leaves(spark, root, families))
     missing = _unusable_points(spark, root, families).select(
         "model_id", "row_id", F.lit(None).cast("double").alias("margin"), F.lit(None).cast("double").alias("prediction")
     )
