@@ -98,3 +98,13 @@ def upsert_latest(
     )
     path = publish_version(spark, root, lambda p: merged.write.parquet(p))
     return spark.read.parquet(path)
+
+
+def completed_children(spark: SparkSession, parent: str) -> list[str]:
+    """Sub-folders of ``parent`` whose Spark write finished (they hold ``_SUCCESS``), oldest name first."""
+    jvm = spark.sparkContext._jvm
+    p, fs = _fs(spark, parent)
+    if not fs.exists(p):
+        return []
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(parent.rstrip("/") + "/*/_SUCCESS")) or []
+    return sorted(str(s.getPath().getParent().toString()) for s in found)
