@@ -58,3 +58,31 @@ def with_dense_ordinal(
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_bucket", "_offset", "_local"
     )
+
+
+def with_max_before(
+    df: DataFrame, order_col: str, value_col: str, name: str, initial=None, buckets: int | None = None
+) -> DataFrame:
+    """Add ``name``: the greatest ``value_col`` over rows whose (integer) ``order_col`` is strictly smaller.
+
+    ``initial`` (a number or None) also counts as an earlier value.  Rows are
+    cut into buckets of the order key; each row combines the maximum of all
+    earlier buckets (a small table) with a running maximum inside its own
+    bucket, so no task ever holds more than one bucket.
+    """
+    spark = df.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    splits = _bucket_splits(df, order_col, buckets)
+    keyed = df.withColumn("_okey", F.col(order_col).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bucket", handleInvalid="keep").transform(keyed)
+    bucketed = bucketed.withColumn("_bucket", F.col("_bucket").cast("int")).drop("_okey")
+    per_bucket = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_prev"))
+    inside = Window.partitionBy("_bucket").orderBy(F.col(order_col).cast("bigint")).rangeBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.withColumn("_inside", F.max(value_col).over(inside)).join(prefix, "_bucket", "left")
+    start = F.lit(initial) if initial is not None else F.lit(None)
+    return ranked.withColumn(
+        name, F.greatest(start.cast(df.schema[value_col].dataType), F.col("_prev"), F.col("_inside"))
+    ).drop("_bucket", "_prev", "_inside")
