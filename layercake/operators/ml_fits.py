@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from layercake.sources import stores
 
-DEFAULT_PARALLELISM = 4
+DEFAULT_PARALLELISM = 8
 
 
 def materialize_by_group(spark: SparkSession, rows: DataFrame, group_col: str, name: str) -> tuple[DataFrame, list]:
