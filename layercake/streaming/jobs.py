@@ -7,9 +7,8 @@ folder and writes to a sink whose output survives restarts:
   models, append-only Parquet sink.
 * ``ingest_point_lines_stream``   -- parse and quarantine each micro-batch,
   add only line_ids not yet stored (idempotent upsert).
-* ``streaming_confusion_counts``  -- per-prediction state
-  (``applyInPandasWithState``) turns corrections into cell moves; a
-  streaming aggregation keeps the per-model totals.
+* ``streaming_confusion_counts``  -- per-prediction state turns corrections
+  into cell moves; changed models' totals are emitted each micro-batch.
 * ``streaming_hourly_error``      -- hourly error windows with a six-hour
   watermark on scored_at, applied row by row in arrival order, with the
   window and per-prediction state kept in checkpointed tables.
@@ -24,10 +23,8 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from layercake.functions.outcomes import binary_outcome, ratio
 from layercake.functions.vectors import dot, sign_class, usable_features
@@ -140,63 +137,90 @@ def ingest_point_lines_stream(spark: SparkSession, root: str, state_dir: str | N
 # ---------------------------------------------------------------- confusion counts
 
 CELLS = ("TP", "FP", "TN", "FN")
-DELTA_SCHEMA = "model_id long, tp long, fp long, tn long, fn long"
-CELL_STATE_SCHEMA = "arrived long, model_id long, cell string"
-
-
-def _move_cells(key, batches, state):
-    """Keep the latest-arrived row of one prediction_id; emit the change of its confusion cell."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    last = rows.sort_values("arrived", kind="stable").iloc[-1]
-    arrived, model_id, cell = int(last["arrived"]), int(last["model_id"]), last["cell"]
-    cell = None if pd.isna(cell) else str(cell)
-    out = []
-    if state.exists:
-        old_arrived, old_model, old_cell = state.get
-        if arrived <= old_arrived:
-            return
-        if old_cell is not None:
-            out.append([old_model] + [-1 if c == old_cell else 0 for c in CELLS])
-    out.append([model_id] + [1 if c == cell else 0 for c in CELLS])
-    state.update((arrived, model_id, cell))
-    yield pd.DataFrame(out, columns=["model_id", "tp", "fp", "tn", "fn"])
-
-
-def confusion_counts_stream(predictions: DataFrame, models: DataFrame) -> DataFrame:
-    """Running tp/fp/tn/fn per binary model; corrections move a row between cells, redeliveries change nothing."""
-    binary = models.filter(F.col("num_classes") == 2).select("model_id")
-    cells = predictions.join(binary, "model_id", "left_semi").select(
-        "prediction_id",
-        "model_id",
-        F.unix_micros("arrived_at").alias("arrived"),
-        binary_outcome("label", "prediction").alias("cell"),
-    )
-    deltas = cells.groupBy("prediction_id").applyInPandasWithState(
-        _move_cells, DELTA_SCHEMA, CELL_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return deltas.groupBy("model_id").agg(*[F.sum(c).alias(c) for c in ("tp", "fp", "tn", "fn")])
+CELL_STATE_SCHEMA = "prediction_id bigint, arrived bigint, model_id bigint, cell int"
+TOTALS_SCHEMA = "model_id bigint, tp bigint, fp bigint, tn bigint, fn bigint"
+
+
+def _cell_code() -> "F.Column":
+    """The confusion cell as 0..3 (TP, FP, TN, FN) or null, a fixed-width value for hash aggregation."""
+    cell = binary_outcome("label", "prediction")
+    code = None
+    for i, name in enumerate(CELLS):
+        code = F.when(cell == name, F.lit(i)) if code is None else code.when(cell == name, F.lit(i))
+    return code
+
+
+def _cell_counts(code: str, sign: int) -> list:
+    return [(F.when(F.col(code) == i, F.lit(sign)).otherwise(F.lit(0))).alias(name.lower()) for i, name in enumerate(CELLS)]
+
+
+def confusion_batch(spark: SparkSession, base: str, binary_models: DataFrame):
+    """The ``foreachBatch`` body of the confusion-count stream.
+
+    Per prediction_id the latest-arrived row is kept (state table ``cells``);
+    a newer row moves the id from its old cell to its new one, an older or
+    identical one changes nothing.  The changed models' new totals are
+    written to ``totals`` -- the updates the stream emits.  Everything is a
+    hash aggregation or join on the JVM side.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.join(binary_models, "model_id", "left_semi").select(
+            "prediction_id", "model_id", F.unix_micros("arrived_at").alias("arrived"), _cell_code().alias("cell")
+        )
+        latest = rows.groupBy("prediction_id").agg(
+            F.max("arrived").alias("arrived"),
+            F.max_by("model_id", "arrived").alias("model_id"),
+            F.max_by("cell", "arrived").alias("cell"),
+        ).persist()
+        try:
+            history = stt.read_batches(spark, f"{base}/cells", CELL_STATE_SCHEMA, before=batch_id)
+            history = history.join(latest.select("prediction_id"), "prediction_id", "left_semi")
+            old = history.groupBy("prediction_id").agg(
+                *[F.max_by(c, "batch_id").alias("old_" + c) for c in ("arrived", "model_id", "cell")]
+            )
+            pairs = latest.join(old, "prediction_id", "left")
+            changed = pairs.filter(F.col("old_arrived").isNull() | (F.col("arrived") > F.col("old_arrived"))).persist()
+            try:
+                plus = changed.select("model_id", *_cell_counts("cell", 1))
+                minus = changed.filter(F.col("old_arrived").isNotNull()).select(
+                    F.col("old_model_id").alias("model_id"), *_cell_counts("old_cell", -1)
+                )
+                deltas = plus.unionByName(minus).groupBy("model_id").agg(*[F.sum(c).alias(c) for c in ("tp", "fp", "tn", "fn")])
+                before = latest_counts(spark, f"{base}/totals", before=batch_id)
+                totals = deltas.join(before, "model_id", "left").select(
+                    "model_id",
+                    *[(F.col(c) + F.coalesce(F.col("prev_" + c), F.lit(0))).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")],
+                )
+                stt.write_batch(totals, f"{base}/totals", batch_id)
+                stt.write_batch(changed.select("prediction_id", "arrived", "model_id", "cell"), f"{base}/cells", batch_id)
+            finally:
+                changed.unpersist()
+        finally:
+            latest.unpersist()
+
+    return run
+
+
+def latest_counts(spark: SparkSession, totals: str, before: int | None = None, prefix: str = "prev_") -> DataFrame:
+    """The last written totals of every model (columns prefixed with ``prefix``)."""
+    rows = stt.read_batches(spark, totals, TOTALS_SCHEMA, before=before)
+    return rows.groupBy("model_id").agg(*[F.max_by(c, "batch_id").alias(prefix + c) for c in ("tp", "fp", "tn", "fn")])
 
 
 def streaming_confusion_counts(spark: SparkSession, root: str, state_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Confusion counts per binary model maintained over the arriving prediction log."""
     base = state_dir or _state_dir(spark, "confusion_counts", root)
-    counts = confusion_counts_stream(stream_table(spark, root, "predictions", files_per_trigger), read_table(spark, root, "models"))
+    binary = read_table(spark, root, "models").filter(F.col("num_classes") == 2).select("model_id")
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: stt.write_batch(df, f"{base}/updates", batch_id))
+        stream_table(spark, root, "predictions", files_per_trigger)
+        .writeStream.foreachBatch(confusion_batch(spark, base, binary))
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return latest_counts(spark, f"{base}/updates")
-
-
-def latest_counts(spark: SparkSession, updates: str) -> DataFrame:
-    """The last emitted totals of every model."""
-    rows = stt.read_batches(spark, updates, "model_id bigint, tp bigint, fp bigint, tn bigint, fn bigint")
-    last = rows.groupBy("model_id").agg(F.max_by(F.struct("tp", "fp", "tn", "fn"), "batch_id").alias("c"))
-    return last.select("model_id", *[F.col(f"c.{x}").cast("bigint").alias(x) for x in ("tp", "fp", "tn", "fn")])
+    return latest_counts(spark, f"{base}/totals", prefix="")
 
 
 # ---------------------------------------------------------------- hourly error
