@@ -8,7 +8,7 @@ on DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.operators import evaluation as ev
@@ -408,3 +408,63 @@ agg AS (SELECT c.row_id, any_value(mm.width) AS width, map_from_entries(list({'k
 SELECT p.row_id, p.split, p.label, list_transform(range(1, width + 1), lambda i: map_extract_value(m, i)) AS meta
 FROM agg JOIN points p USING (row_id) WHERE p.dataset_id = 1003
 """
+
+
+def stack_gain_report(spark: SparkSession, root: str) -> DataFrame:
+    """Does combining help?  Per data set: test error of the stored models' majority vote beside the best and worst single model.
+
+    Single-model errors are over each model's current non-null predictions on
+    test points; the vote uses every model's chosen prediction per test point
+    (ties to the smallest class).  gain = best single error - vote error.
+    """
+    t = Tables(spark, root)
+    board = ev.leaderboard(current_predictions(t.predictions), t.points, t.models)
+    singles = board.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("models"), F.min("error").alias("best_error"), F.max("error").alias("worst_error")
+    )
+    long_rows = meta.meta_long(chosen_predictions(current_predictions(t.predictions)), t.points)
+    votes = meta.majority_vote(long_rows.filter(F.col("split") == "test"))
+    placed = votes.join(t.points.select("row_id", "dataset_id"), "row_id", "inner")
+    vote = placed.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("vote_rows"),
+        F.avg((F.col("vote") != F.col("label")).cast("double")).alias("vote_error"),
+    )
+    return singles.join(vote, "dataset_id", "inner").select(
+        "dataset_id", "models", "best_error", "worst_error", "vote_rows", "vote_error",
+        (F.col("best_error") - F.col("vote_error")).alias("gain"),
+    )
+
+
+STACK_GAIN_REPORT_SQL = "WITH " + CHOSEN_SQL + """,
+per AS (SELECT model_id, (count(*) FILTER (WHERE prediction <> c.label)) / count(*) AS error
+        FROM cur c JOIN points p USING (row_id) WHERE prediction IS NOT NULL AND p.split = 'test' GROUP BY model_id),
+singles AS (SELECT m.dataset_id, count(*)::BIGINT AS models, min(error) AS best_error, max(error) AS worst_error
+            FROM per JOIN models m USING (model_id) GROUP BY m.dataset_id),
+votes AS (SELECT row_id, any_value(label) AS label, prediction, count(*) AS n FROM long
+          WHERE prediction IS NOT NULL AND split = 'test' GROUP BY row_id, prediction),
+best AS (SELECT row_id, any_value(label) AS label, arg_max(prediction, n * 1e6 - prediction) AS vote FROM votes GROUP BY row_id),
+vote AS (SELECT p.dataset_id, count(*)::BIGINT AS vote_rows, avg(CASE WHEN vote <> b.label THEN 1.0 ELSE 0.0 END) AS vote_error
+         FROM best b JOIN points p USING (row_id) GROUP BY p.dataset_id)
+SELECT dataset_id, models, best_error, worst_error, vote_rows, vote_error, best_error - vote_error AS gain
+FROM singles JOIN vote USING (dataset_id)
+"""
+
+
+def model_error_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Current-prediction error per model and week of scoring time, with the change from the model's previous week."""
+    cur = current_predictions(Tables(spark, root).predictions).filter(F.col("prediction").isNotNull())
+    weekly = cur.groupBy("model_id", F.date_trunc("week", "scored_at").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("prediction") != F.col("label")).alias("wrong")
+    ).withColumn("error", F.col("wrong") / F.col("rows"))
+    previous = F.lag("error").over(Window.partitionBy("model_id").orderBy("week_start"))
+    return weekly.withColumn("change", F.col("error") - previous)
+
+
+MODEL_ERROR_BY_WEEK_SQL = "WITH " + CURRENT_SQL + """,
+w AS (SELECT model_id, date_trunc('week', scored_at) AS week_start, count(*)::BIGINT AS rows,
+             count(*) FILTER (WHERE prediction <> label)::BIGINT AS wrong
+      FROM cur WHERE prediction IS NOT NULL GROUP BY ALL)
+SELECT model_id, week_start, rows, wrong, wrong / rows AS error,
+       wrong / rows - lag(wrong / rows) OVER (PARTITION BY model_id ORDER BY week_start) AS change
+FROM w
+"""

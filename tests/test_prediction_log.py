@@ -26,6 +26,8 @@ CASES = [
     ("reshape_blocks", pl.RESHAPE_BLOCKS_SQL),
     ("sort_within_group", pl.SORT_WITHIN_GROUP_SQL),
     ("union_predictions", pl.UNION_PREDICTIONS_SQL),
+    ("stack_gain_report", pl.STACK_GAIN_REPORT_SQL),
+    ("model_error_by_week", pl.MODEL_ERROR_BY_WEEK_SQL),
 ]
 
 
