@@ -59,11 +59,45 @@ def class_scores(points: DataFrame, classes: DataFrame, nonnegative: bool = Fals
     return joined.withColumn("prediction", F.when(ok, argmax_label(scores, labels)))
 
 
+def tree_depths(nodes: DataFrame, max_levels: int = 64) -> DataFrame:
+    """(model_id, tree_id, depth): the greatest number of edges from node 0 to a node, level by level.
+
+    Each level is one join of the current frontier with the child edges of
+    the node table (a model-sized table); frontiers are persisted so a level
+    never recomputes the ones before it.  Cost is linear in the number of
+    nodes, whatever the tree's shape.
+    """
+    keys = ["model_id", "tree_id"]
+    edges = nodes.select(
+        *keys, F.col("node_id").alias("parent"), F.explode(F.array("left_id", "right_id")).alias("node_id")
+    ).filter(F.col("node_id").isNotNull()).persist()
+    frontier = nodes.filter(F.col("node_id") == 0).select(*keys, "node_id").distinct().withColumn("depth", F.lit(0)).persist()
+    levels = [frontier]
+    try:
+        for _ in range(max_levels):
+            step = (
+                frontier.alias("f")
+                .join(edges.alias("e"), (F.col("f.model_id") == F.col("e.model_id")) & (F.col("f.tree_id") == F.col("e.tree_id")) & (F.col("f.node_id") == F.col("e.parent")))
+                .select(F.col("f.model_id").alias("model_id"), F.col("f.tree_id").alias("tree_id"), F.col("e.node_id").alias("node_id"), (F.col("f.depth") + 1).alias("depth"))
+                .persist()
+            )
+            if step.count() == 0:
+                step.unpersist()
+                break
+            levels.append(step)
+            frontier = step
+        reached = levels[0]
+        for level in levels[1:]:
+            reached = reached.unionByName(level)
+        return reached.groupBy(*keys).agg(F.max("depth").cast("int").alias("depth")).persist()
+    finally:
+        edges.unpersist()
+
+
 def tree_arrays(tree_nodes: DataFrame) -> DataFrame:
     """One row per (model, tree): node fields as arrays indexed by node_id, plus depth and weight.
 
-    Node ids are pre-order from 0 and contiguous, so position = node_id.  The
-    depth comes from one pass in pre-order (a parent precedes its children).
+    Node ids are pre-order from 0 and contiguous, so position = node_id.
     """
     nodes = tree_nodes.dropDuplicates(["model_id", "tree_id", "node_id"])
     grouped = nodes.groupBy("model_id", "tree_id").agg(
@@ -83,17 +117,9 @@ def tree_arrays(tree_nodes: DataFrame) -> DataFrame:
         F.col("n.prediction").alias("leaf"),
         F.size("n").alias("nodes"),
     )
-    depths = F.aggregate(
-        F.sequence(F.lit(0), F.col("nodes") - 1),
-        F.array_repeat(F.lit(0), F.col("nodes")),
-        lambda acc, i: F.transform(
-            acc,
-            lambda d, j: F.when(
-                (F.get(F.col("left_id"), i) == j) | (F.get(F.col("right_id"), i) == j), F.get(acc, i) + 1
-            ).otherwise(d),
-        ),
+    return arrays.join(tree_depths(nodes), ["model_id", "tree_id"], "left").withColumn(
+        "depth", F.coalesce(F.col("depth"), F.lit(0))
     )
-    return arrays.withColumn("depth", F.array_max(depths))
 
 
 def leaf_of(features: str = "features") -> "F.Column":
