@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from layercake.functions.vectors import argmax_label, dot, has_negative, usable_features
 
 LINEAR_FAMILIES = ("logistic", "svm")
+# Trees up to this many nodes get their depth from an in-row pass over their arrays (quadratic in
+# nodes, so cheap only for small trees); larger trees are measured level by level with joins.
+SMALL_TREE_NODES = 512
 
 
 def linear_models(models: DataFrame, model_weights: DataFrame, families=LINEAR_FAMILIES) -> DataFrame:
@@ -97,7 +100,9 @@ def tree_depths(nodes: DataFrame, max_levels: int = 64) -> DataFrame:
 def tree_arrays(tree_nodes: DataFrame) -> DataFrame:
     """One row per (model, tree): node fields as arrays indexed by node_id, plus depth and weight.
 
-    Node ids are pre-order from 0 and contiguous, so position = node_id.
+    Node ids are pre-order from 0 and contiguous, so position = node_id.  A
+    small tree's depth comes from its arrays; a large tree's from
+    ``tree_depths``.
     """
     nodes = tree_nodes.dropDuplicates(["model_id", "tree_id", "node_id"])
     grouped = nodes.groupBy("model_id", "tree_id").agg(
@@ -117,9 +122,26 @@ def tree_arrays(tree_nodes: DataFrame) -> DataFrame:
         F.col("n.prediction").alias("leaf"),
         F.size("n").alias("nodes"),
     )
-    return arrays.join(tree_depths(nodes), ["model_id", "tree_id"], "left").withColumn(
-        "depth", F.coalesce(F.col("depth"), F.lit(0))
+    small = arrays.filter(F.col("nodes") <= SMALL_TREE_NODES).withColumn("depth", _array_depth())
+    large_keys = arrays.filter(F.col("nodes") > SMALL_TREE_NODES).select("model_id", "tree_id")
+    large_nodes = nodes.join(large_keys, ["model_id", "tree_id"], "left_semi")
+    large = arrays.join(tree_depths(large_nodes), ["model_id", "tree_id"], "inner")
+    return small.unionByName(large)
+
+
+def _array_depth() -> "F.Column":
+    """Depth of a small tree from its child arrays in one pass over the nodes in pre-order."""
+    depths = F.aggregate(
+        F.sequence(F.lit(0), F.col("nodes") - 1),
+        F.array_repeat(F.lit(0), F.col("nodes")),
+        lambda acc, i: F.transform(
+            acc,
+            lambda d, j: F.when(
+                (F.get(F.col("left_id"), i) == j) | (F.get(F.col("right_id"), i) == j), F.get(acc, i) + 1
+            ).otherwise(d),
+        ),
     )
+    return F.array_max(depths)
 
 
 def leaf_of(features: str = "features") -> "F.Column":
