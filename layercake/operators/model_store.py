@@ -124,6 +124,8 @@ def tree_arrays(tree_nodes: DataFrame) -> DataFrame:
     )
     small = arrays.filter(F.col("nodes") <= SMALL_TREE_NODES).withColumn("depth", _array_depth())
     large_keys = arrays.filter(F.col("nodes") > SMALL_TREE_NODES).select("model_id", "tree_id")
+    if large_keys.isEmpty():
+        return small
     large_nodes = nodes.join(large_keys, ["model_id", "tree_id"], "left_semi")
     large = arrays.join(tree_depths(large_nodes), ["model_id", "tree_id"], "inner")
     return small.unionByName(large)
