@@ -27,6 +27,8 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,17 +146,10 @@ PARTIAL_SCHEMA = T.StructType(
 
 
 def _reduce(rows: DataFrame, state: dict, weighted: bool) -> dict[tuple[int, int], np.ndarray]:
+    """Total the per-task sums of every active fit: one vector sum per fit, a JVM aggregate with a partial step."""
     partial = rows.mapInArrow(_partial_sums(state, weighted), PARTIAL_SCHEMA)
-    totals = (
-        partial.select("g", "fit", F.posexplode("sums").alias("pos", "v"))
-        .groupBy("g", "fit", "pos")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    out: dict[tuple[int, int], dict[int, float]] = {}
-    for r in totals:
-        out.setdefault((r["g"], r["fit"]), {})[r["pos"]] = r["v"]
-    return {k: np.array([v[i] for i in range(len(v))]) for k, v in out.items()}
+    totals = partial.groupBy("g", "fit").agg(Summarizer.sum(array_to_vector("sums")).alias("v")).collect()
+    return {(r["g"], r["fit"]): r["v"].toArray() for r in totals}
 
 
 def _update(w: np.ndarray, grad: np.ndarray, a: float, s: DescentSetting) -> np.ndarray:

@@ -55,7 +55,6 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that persist tables")
     scratch = tempfile.mkdtemp(prefix="layercake-")
     spark.sparkContext.setCheckpointDir(scratch)
-    spark.conf.set("spark.checkpoint.dir", scratch)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
