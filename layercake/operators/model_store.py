@@ -162,20 +162,67 @@ def leaf_of(features: str = "features") -> "F.Column":
     return F.aggregate(F.sequence(F.lit(1), F.greatest(F.col("depth"), F.lit(1))), F.lit(0), step)
 
 
-def tree_leaves(points: DataFrame, trees: DataFrame, models: DataFrame, datasets: DataFrame) -> DataFrame:
-    """(model_id, tree_id, row_id, leaf_id, leaf_value, weight) for every usable point and tree."""
+def tree_leaves(
+    points: DataFrame, trees: DataFrame, models: DataFrame, datasets: DataFrame, small_limit: int = SMALL_TREE_NODES
+) -> DataFrame:
+    """(model_id, tree_id, row_id, dataset_id, leaf_id, leaf_value, weight) for every usable point and tree.
+
+    Trees of at most ``small_limit`` nodes are walked in-row from their node
+    arrays (one projection, no shuffle).  Larger trees would put their whole
+    arrays on every scored row, so they are walked level by level instead:
+    one join of the (point, tree, node) frontier with the node table per
+    level.  A walk that hits a missing child reaches no leaf and gives no row.
+    """
     placed = trees.join(models.select("model_id", "dataset_id"), "model_id", "inner")
     usable = points.select("row_id", "dataset_id", "features").join(
         datasets.select("dataset_id", "num_features"), "dataset_id", "inner"
-    ).filter(usable_features("features", F.col("num_features")))
-    walked = usable.join(placed, "dataset_id", "inner").withColumn("leaf_id", leaf_of())
+    ).filter(usable_features("features", F.col("num_features"))).select("row_id", "dataset_id", "features")
+    small = placed.filter(F.col("nodes") <= small_limit)
+    walked = usable.join(small, "dataset_id", "inner").withColumn("leaf_id", leaf_of())
     reached = walked.filter(F.col("leaf_id").isNotNull() & F.get(F.col("feature"), F.col("leaf_id")).isNull())
-    return reached.select(
+    out = reached.select(
         "model_id", "tree_id", "row_id", "dataset_id",
         F.col("leaf_id").cast("int").alias("leaf_id"),
         F.get(F.col("leaf"), F.col("leaf_id")).alias("leaf_value"),
         "weight",
     )
+    large = placed.filter(F.col("nodes") > small_limit)
+    if large.isEmpty():
+        return out
+    return out.unionByName(_walk_by_levels(usable, large))
+
+
+def _walk_by_levels(usable: DataFrame, large: DataFrame, max_levels: int = 64) -> DataFrame:
+    """Leaves of large trees by joins: the frontier holds (point, tree, node) and moves one level per join."""
+    keys = ["model_id", "tree_id"]
+    nodes = large.select(
+        *keys,
+        "weight",
+        F.posexplode(F.arrays_zip("feature", "threshold", "left_id", "right_id", "leaf")).alias("node_id", "n"),
+    ).select(*keys, "weight", "node_id", "n.*").persist()
+    frontier = usable.join(large.select(*keys, "dataset_id"), "dataset_id", "inner").withColumn("node_id", F.lit(0))
+    done = []
+    for _ in range(max_levels):
+        at = frontier.join(nodes, [*keys, "node_id"], "inner")
+        done.append(
+            at.filter(F.col("feature").isNull()).select(
+                *keys, "row_id", "dataset_id", F.col("node_id").cast("int").alias("leaf_id"),
+                F.col("leaf").alias("leaf_value"), "weight",
+            )
+        )
+        step = F.when(
+            F.get(F.col("features"), F.col("feature")) <= F.col("threshold"), F.col("left_id")
+        ).otherwise(F.col("right_id"))
+        moving = at.filter(F.col("feature").isNotNull()).select(
+            *keys, "row_id", "dataset_id", "features", step.alias("node_id")
+        ).filter(F.col("node_id").isNotNull()).persist()
+        if moving.count() == 0:
+            break
+        frontier = moving
+    out = done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def hard_votes(leaves: DataFrame) -> DataFrame:
