@@ -42,8 +42,9 @@ def materialize_by_group(spark: SparkSession, rows: DataFrame, group_col: str, n
     return reader, groups
 
 
-def fit_each(items, fit, parallelism: int = DEFAULT_PARALLELISM) -> list:
+def fit_each(items, fit, parallelism: int | None = None) -> list:
     """Run ``fit(item)`` for every item as concurrent Spark jobs; results keep the item order."""
+    parallelism = parallelism or DEFAULT_PARALLELISM
     items = list(items)
     if not items:
         return []
