@@ -15,7 +15,7 @@ Many fits run at once: every (group, setting) pair -- a group is a data set,
 or a data set and a bootstrap replica, or a fold -- shares one scan per
 step.  Each task turns its Arrow batches into dense matrices and adds up
 ``X^T coef`` for every active fit with numpy; only those per-task sums
-(fits x width numbers) are shuffled, and only their totals reach the driver,
+(fits x width numbers) are shuffled, and only their totals reach the Spark driver,
 which applies the update.  The training rows are persisted for the length of
 the fit; a lost block is recomputed from its lineage.
 """

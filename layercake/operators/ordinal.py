@@ -3,7 +3,7 @@
 ``row_number()`` over a window partitioned only by the group would put a whole
 group -- possibly a third of the table -- into one task.  Instead the order
 key is cut into buckets at approximate quantiles (computed once; only the
-boundaries reach the driver), rows are ranked inside each (group, bucket),
+boundaries reach the Spark driver), rows are ranked inside each (group, bucket),
 and each bucket is shifted by the number of rows of its group in earlier
 buckets.  The bucket of a row is a pure function of its key, so recomputed
 tasks agree with the first attempt.

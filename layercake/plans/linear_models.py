@@ -20,7 +20,7 @@ from layercake.sources.tables import Tables
 
 
 def binary_widths(datasets: DataFrame) -> dict[int, int]:
-    """Width of every binary data set (a registry-sized lookup held by the driver)."""
+    """Width of every binary data set (a registry-sized lookup held by the Spark driver)."""
     rows = datasets.filter(F.col("num_classes") == 2).select("dataset_id", "num_features").collect()
     return {int(r[0]): int(r[1]) for r in rows}
 

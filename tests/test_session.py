@@ -7,6 +7,7 @@ import pytest
 from layercake.session import work_dir
 
 
+# Stand-ins for a session: the folder names and masters below are made up for the test.
 class _Conf:
     def __init__(self, value):
         self.value = value
