@@ -29,17 +29,26 @@ from layercake.sources import stores
 DEFAULT_PARALLELISM = 8
 
 
-def materialize_by_group(spark: SparkSession, rows: DataFrame, group_col: str, name: str) -> tuple[DataFrame, list]:
-    """Write ``rows`` partitioned by ``group_col`` and return (reader, groups present).
+class GroupedInput:
+    """Training rows written partitioned by group for one run of a job; ``drop()`` removes them after the fits."""
+
+    def __init__(self, spark: SparkSession, rows: DataFrame, group_col: str, name: str):
+        self.spark = spark
+        self.path = stores.fresh_dir(spark, "fit-input", name)
+        rows.write.partitionBy(group_col).parquet(self.path)
+        self.reader = spark.read.parquet(self.path)
+        self.groups = sorted(r[0] for r in self.reader.select(group_col).distinct().collect())
+
+    def drop(self) -> None:
+        stores.remove_own(self.spark, self.path)
+
+
+def materialize_by_group(spark: SparkSession, rows: DataFrame, group_col: str, name: str) -> GroupedInput:
+    """Write ``rows`` partitioned by ``group_col``; reading with a filter on the group prunes to its files.
 
-    Reading with a filter on the group then prunes to that group's files.
     The groups list is one value per partition folder (registry-sized).
     """
-    path = stores.fresh_dir(spark, "fit-input", name)
-    rows.write.partitionBy(group_col).parquet(path)
-    reader = spark.read.parquet(path)
-    groups = sorted(r[0] for r in reader.select(group_col).distinct().collect())
-    return reader, groups
+    return GroupedInput(spark, rows, group_col, name)
 
 
 def fit_each(items, fit, parallelism: int | None = None) -> list:
@@ -96,6 +105,14 @@ def multinomial(reg_type: str, reg_param: float, max_iter: int = 100, tol: float
     )
 
 
+def save_node_table(spark: SparkSession, model, out_path: str, name: str) -> None:
+    """Write a fitted model's node table to ``out_path``; the saved model files are removed afterwards."""
+    saved = stores.fresh_dir(spark, "fitted-models", name)
+    model.write().save(saved)
+    _nodes_of(spark, saved).write.parquet(out_path)
+    stores.remove_own(spark, saved)
+
+
 def node_table(spark: SparkSession, model, name: str) -> DataFrame:
     """Nodes of a fitted tree model: tree_id, node_id, feature, threshold, left_id, right_id, prediction, tree_weight.
 
@@ -104,6 +121,10 @@ def node_table(spark: SparkSession, model, name: str) -> DataFrame:
     """
     path = stores.fresh_dir(spark, "fitted-models", name)
     model.write().save(path)
+    return _nodes_of(spark, path)
+
+
+def _nodes_of(spark: SparkSession, path: str) -> DataFrame:
     data = spark.read.parquet(f"{path}/data")
     if "treeID" in data.columns:
         weights = spark.read.parquet(f"{path}/treesMetadata").select(

@@ -108,3 +108,10 @@ def completed_children(spark: SparkSession, parent: str) -> list[str]:
         return []
     found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(parent.rstrip("/") + "/*/_SUCCESS")) or []
     return sorted(str(s.getPath().getParent().toString()) for s in found)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created for intermediate data (never call it on a path from a caller)."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
