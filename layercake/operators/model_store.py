@@ -71,9 +71,10 @@ def tree_depths(nodes: DataFrame, max_levels: int = 64) -> DataFrame:
     nodes, whatever the tree's shape.
     """
     keys = ["model_id", "tree_id"]
+    existing = nodes.select(*keys, "node_id")
     edges = nodes.select(
         *keys, F.col("node_id").alias("parent"), F.explode(F.array("left_id", "right_id")).alias("node_id")
-    ).filter(F.col("node_id").isNotNull()).persist()
+    ).filter(F.col("node_id").isNotNull()).join(existing, [*keys, "node_id"], "left_semi").persist()
     frontier = nodes.filter(F.col("node_id") == 0).select(*keys, "node_id").distinct().withColumn("depth", F.lit(0)).persist()
     levels = [frontier]
     try:
