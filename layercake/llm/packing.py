@@ -8,12 +8,16 @@ by the same rule, a fixed number of partitions at a time, so no task's work grow
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,52 +27,48 @@ from layercake.sources.tables import read_table
 
 OPEN_WINDOWS = 64
 MERGED_PARTITIONS = 64
-MEMO_LIMIT = 300_000
 ID_BYTES = 4
-ASCII_SPACE = "\t\n\v\f\r \x1c\x1d\x1e\x1f"
-OTHER_SPACE = "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+#: How the tokenizer splits a text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{1000}")
 
 
 class Encoder:
-    """Token ids of whole texts as little-endian 32-bit numbers; common words are encoded once.
+    """Token ids of whole texts as little-endian 32-bit numbers, for a byte-level BPE tokenizer's JSON text.
 
-    The tokenizer's splitting pattern never joins a word to the space-led word after it, so a text whose
-    spaces are single can be encoded word by word. Any other text is encoded in one go.
+    The vocabulary is handed to the faster of two equal encoders. It can't take very long runs of white
+    space, so texts with such runs go to the other.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._tokenizer = None
-        self._memo: dict[str, bytes] = {}
+        self._fast = self._full = None
 
     def __getstate__(self) -> dict:
-        return {"definition": self.definition, "_tokenizer": None, "_memo": {}}
+        return {"definition": self.definition, "_fast": None, "_full": None}
 
     def __call__(self, text: str) -> bytes:
-        if self._tokenizer is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-        if not text:
-            return b""
-        spaces = ASCII_SPACE + "".join(c for c in OTHER_SPACE if c in text)
-        if text[-1] == " " or any(f" {c}" in text for c in spaces):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        memo = self._memo
-        try:
-            return self._encode([first])[0] + b"".join(map(memo.__getitem__, words))
-        except KeyError:
-            new = [w for w in dict.fromkeys(words) if w not in memo]
-            if len(memo) + len(new) > MEMO_LIMIT:
-                memo.clear()
-                new = list(dict.fromkeys(words))
-            memo.update(zip(new, self._encode([f" {w}" for w in new])))
-            return self._encode([first])[0] + b"".join(map(memo.__getitem__, words))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(ID_BYTES, "little") for i in e.ids) for e in found]
+        if self._fast is None:
+            self._full = Tokenizer.from_str(self.definition)
+            self._full.encode_special_tokens = True  # such strings in a text are ordinary text
+            ranks = merge_ranks(json.loads(self.definition))
+            self._fast = tiktoken.Encoding("packing", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        if LONG_SPACE.search(text):
+            return np.array(self._full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+
+def merge_ranks(definition: dict) -> dict[bytes, int]:
+    """The pieces of a byte-level BPE vocabulary as bytes, with their ids, which must follow the merges."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
+    hidden = [b for b in range(256) if b not in set(shown)]  # the others are shown from U+0100 on
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    special = {token["content"] for token in definition["added_tokens"]}
+    vocabulary = definition["model"]["vocab"]
+    merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in definition["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of this vocabulary don't follow its merges")
+    return {bytes(byte[c] for c in piece): i for piece, i in vocabulary.items() if piece not in special}
 
 
 class Windows:
@@ -143,14 +143,13 @@ def pack(
         kind = None
         for batch in batches:
             kind = batch.column(0).type
-            for doc, content in zip(batch.column(0), batch.column(1)):
+            for doc, content in zip(*batch.columns):
                 ids = encode(content.as_py() or "") + last
                 total = len(ids) // ID_BYTES
                 for start in range(0, total, size):
                     part = ids[start * ID_BYTES : (start + size) * ID_BYTES]
                     length = len(part) // ID_BYTES
-                    piece = (doc.as_py(), start, length, zlib.crc32(part), total, *[part] * with_ids)
-                    windows.place(piece, length)
+                    windows.place((doc.as_py(), start, length, zlib.crc32(part), total, *[part] * with_ids), length)
                 if len(done) >= 2000:
                     yield batch_of(done, kind)
                     done.clear()

@@ -9,7 +9,7 @@ from tests.llm.documents import no_documents, odd_documents, prose
 
 
 def test_sequences_give_back_every_document(spark):
-    docs, texts = odd_documents(spark, [prose(k, 40 * k) for k in range(1, 30)] + ["a   b   c", "end ", "x \n y"])
+    docs, texts = odd_documents(spark, [prose(k, 40 * k) for k in range(1, 30)] + ["a   b   c", "end ", "x \n y", " " * 3000 + "\n" * 3000 + "a", " " * 300_000])
     rows = pack(docs.repartition(4), read_definition(), size=256, open_windows=3).collect()
     full = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     full.encode_special_tokens = True
