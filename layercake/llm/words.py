@@ -48,3 +48,15 @@ def window_hashes(hashes: np.ndarray, width: int, offsets: tuple[int, ...] | Non
     total *= np.uint64(0xBF58476D1CE4E5B9)
     total ^= total >> np.uint64(32)
     return total
+
+
+def best_stretch(equal: np.ndarray, similarity: float, skipped: np.ndarray | float = 0.0) -> tuple[int, int]:
+    """Start and end of the stretch in which equal words most outweigh changed ones at this similarity.
+
+    Its share of equal words, and that of any beginning or end of it, is ``similarity`` at least.
+    ``skipped`` words of the other text before a position count as changed ones.
+    """
+    loss = similarity / (1 - similarity) - 1e-9
+    balance = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -loss) - loss * skipped)])
+    end = int(np.argmax(balance - np.minimum.accumulate(balance)))
+    return int(np.argmin(balance[: end + 1])), end
