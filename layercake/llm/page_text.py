@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layercake.llm.shared import free_name
+from layercake.llm.shared import cut, free_name
 from layercake.sources.tables import read_table
 
 TOKEN = re.compile(
@@ -234,7 +234,7 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", into: s
     text. Pages without a host are a host of their own. ``pages`` is read twice.
     """
     host, region, constant = (free_name(pages, name) for name in ("host", "region", "constant"))
-    regions = text_regions(infer_wrappers(pages, url, page)).toDF(host, region, constant)
+    regions = text_regions(cut(infer_wrappers(pages, url, page))).toDF(host, region, constant)
 
     def texts(own: pa.Array, parts: pa.Array, fixed: pa.Array) -> pa.Array:
         rows = zip(own, parts.to_pylist(), fixed.to_pylist())

@@ -220,14 +220,15 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without near duplicates: of each group the row with the smallest key stays, whole.
 
-    A null key counts as smallest, and of repeated rows one stays. ``docs`` must be a stored table, which
-    reads the same each time.
+    A null key counts as smallest, and of rows that are equal in all columns one stays.
     """
     row = free_name(docs, "row")
-    rows = docs.withColumn(row, F.struct(F.col(f"`{key}`").alias("key"), F.monotonically_increasing_id().alias("at")))
+    # Rows are told apart by what they hold, which no lost executor and no new plan can change.
+    content = F.xxhash64(*[F.col(f"`{name}`") for name in docs.columns])
+    rows = docs.withColumn(row, F.struct(F.col(f"`{key}`").alias("key"), content.alias("content")))
     groups = near_duplicate_groups(rows, shingle, max_bits, row, text)
-    chosen = groups.where(F.col(row) == F.col("component_id")).select(F.col(f"{row}.at").alias(row))
-    return rows.withColumn(row, F.col(f"{row}.at")).join(chosen, row, "left_semi").drop(row)
+    chosen = groups.where(F.col(row) == F.col("component_id")).select(row).distinct()
+    return rows.join(chosen, row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
