@@ -149,18 +149,9 @@ def align_with_points(current: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def constant_models(chosen: DataFrame, models: DataFrame) -> DataFrame:
-    """Models whose chosen non-null predictions are all one class: meta columns with no information."""
-    stats = (
-        chosen.filter(F.col("prediction").isNotNull())
-        .groupBy("model_id")
-        .agg(
-            F.count(F.lit(1)).alias("predictions"),
-            F.min("prediction").alias("_lo"),
-            F.max("prediction").alias("_hi"),
-        )
-        .filter(F.col("_lo") == F.col("_hi"))
-    )
-    return stats.join(models.select("model_id", "dataset_id", "family"), "model_id", "inner").select(
-        "dataset_id", "model_id", "family", "predictions", F.col("_lo").alias("constant_class")
+def constant_models(current: DataFrame) -> DataFrame:
+    """Models whose current non-null predictions are all one class: meta columns with no information."""
+    stats = current.filter(F.col("prediction").isNotNull()).groupBy("model_id").agg(
+        F.min("prediction").alias("value"), F.max("prediction").alias("_hi"), F.count(F.lit(1)).alias("rows")
     )
+    return stats.filter(F.col("value") == F.col("_hi")).drop("_hi")

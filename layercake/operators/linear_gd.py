@@ -170,13 +170,16 @@ def fit_descent(
     features_col: str = "features",
     weight_col: str | None = None,
     trace: bool = False,
+    keep_empty: bool = False,
 ) -> list[DescentFit]:
     """Run every (group, setting) fit over ``rows``, sharing one scan per step.
 
     ``rows`` must hold only training rows with labels 0/1 and features of the
     group's width (see ``usable_features``).  With ``trace`` every step
     records (loss after the step, change, would_stop) and fits never stop
-    early, which costs one extra pass for the final loss.
+    early, which costs one extra pass for the final loss.  A group without
+    rows has no fit; with ``keep_empty`` it keeps the zero weights that every
+    descent starts from, so that its test rows can still be reported.
     """
     cols = [F.col(group_col).cast("bigint"), F.col(label_col).cast("double"), F.col(features_col)]
     if weight_col:
@@ -215,7 +218,7 @@ def fit_descent(
                 n, loss_sum, grad_sum = vec[0], vec[1], vec[2:]
                 r.rows = n
                 if trace and t > 1:
-                    r.trace[-1]["loss"] = loss_sum / n
+                    r.trace[-1]["loss"] = float(loss_sum / n)
                 if t > r.setting.max_steps:
                     active.discard(i)
                     continue
@@ -233,7 +236,7 @@ def fit_descent(
                     r.trace.append({"step": t, "change": change, "would_stop": bool(stop)})
                 elif stop:
                     active.discard(i)
-        return [r for r in results if r.steps > 0]
+        return [r for r in results if r.steps > 0 or keep_empty]
     finally:
         data.unpersist()
 

@@ -1,12 +1,11 @@
-"""Scoring points with stored models: coefficients and tree node tables.
-
-Stored models are registry-sized tables (models x classes x width, or
-trees x nodes).  They are reshaped once into one row per model (linear,
-multinomial, Bayes) or per tree, then joined to the points of the model's
-data set; Spark broadcasts that side only when its measured size is under
-the broadcast threshold, and otherwise shuffles both sides on dataset_id.
-The per-row work is a built-in array expression: a dot product, an arg-max,
-or a fixed number of tree steps, so the scan stays in generated JVM code.
+"""Scoring points with stored models: coefficients of linear, multinomial and Bayes models.
+
+Stored models are registry-sized tables (models x classes x width). They are
+reshaped once into one row per model, then joined to the points of the
+model's data set; Spark broadcasts that side only when its measured size is
+under the broadcast threshold, and otherwise shuffles both sides on
+dataset_id. The per-row work is a built-in array expression, a dot product
+or an arg-max, so the scan stays in generated JVM code.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from pyspark.sql import functions as F
 from layercake.functions.vectors import argmax_label, dot, has_negative, usable_features
 
 LINEAR_FAMILIES = ("logistic", "svm")
-# Trees up to this many nodes get their depth from an in-row pass over their arrays (quadratic in
-# nodes, so cheap only for small trees); larger trees are measured level by level with joins.
-SMALL_TREE_NODES = 512
 
 
 def linear_models(models: DataFrame, model_weights: DataFrame, families=LINEAR_FAMILIES) -> DataFrame:
@@ -60,195 +56,3 @@ def class_scores(points: DataFrame, classes: DataFrame, nonnegative: bool = Fals
     scores = F.transform("classes", lambda c: dot(F.col("features"), c["weights"]) + c["intercept"])
     labels = F.transform("classes", lambda c: c["class_label"])
     return joined.withColumn("prediction", F.when(ok, argmax_label(scores, labels)))
-
-
-def tree_depths(nodes: DataFrame, max_levels: int = 64) -> DataFrame:
-    """(model_id, tree_id, depth): the greatest number of edges from node 0 to a node, level by level.
-
-    Each level is one join of the current frontier with the child edges of
-    the node table (a model-sized table); frontiers are persisted so a level
-    never recomputes the ones before it.  Cost is linear in the number of
-    nodes, whatever the tree's shape.
-    """
-    keys = ["model_id", "tree_id"]
-    existing = nodes.select(*keys, "node_id")
-    edges = nodes.select(
-        *keys, F.col("node_id").alias("parent"), F.explode(F.array("left_id", "right_id")).alias("node_id")
-    ).filter(F.col("node_id").isNotNull()).join(existing, [*keys, "node_id"], "left_semi").persist()
-    frontier = nodes.filter(F.col("node_id") == 0).select(*keys, "node_id").distinct().withColumn("depth", F.lit(0)).persist()
-    levels = [frontier]
-    try:
-        for _ in range(max_levels):
-            step = (
-                frontier.alias("f")
-                .join(edges.alias("e"), (F.col("f.model_id") == F.col("e.model_id")) & (F.col("f.tree_id") == F.col("e.tree_id")) & (F.col("f.node_id") == F.col("e.parent")))
-                .select(F.col("f.model_id").alias("model_id"), F.col("f.tree_id").alias("tree_id"), F.col("e.node_id").alias("node_id"), (F.col("f.depth") + 1).alias("depth"))
-                .persist()
-            )
-            if step.count() == 0:
-                step.unpersist()
-                break
-            levels.append(step)
-            frontier = step
-        reached = levels[0]
-        for level in levels[1:]:
-            reached = reached.unionByName(level)
-        return reached.groupBy(*keys).agg(F.max("depth").cast("int").alias("depth")).persist()
-    finally:
-        edges.unpersist()
-
-
-def tree_arrays(tree_nodes: DataFrame) -> DataFrame:
-    """One row per (model, tree): node fields as arrays indexed by node_id, plus depth and weight.
-
-    Node ids are pre-order from 0 and contiguous, so position = node_id.  A
-    small tree's depth comes from its arrays; a large tree's from
-    ``tree_depths``.
-    """
-    nodes = tree_nodes.dropDuplicates(["model_id", "tree_id", "node_id"])
-    grouped = nodes.groupBy("model_id", "tree_id").agg(
-        F.sort_array(
-            F.collect_list(F.struct("node_id", "feature", "threshold", "left_id", "right_id", "prediction"))
-        ).alias("n"),
-        F.first("tree_weight").alias("weight"),
-    )
-    arrays = grouped.select(
-        "model_id",
-        "tree_id",
-        "weight",
-        F.col("n.feature").alias("feature"),
-        F.col("n.threshold").alias("threshold"),
-        F.col("n.left_id").alias("left_id"),
-        F.col("n.right_id").alias("right_id"),
-        F.col("n.prediction").alias("leaf"),
-        F.size("n").alias("nodes"),
-    )
-    small = arrays.filter(F.col("nodes") <= SMALL_TREE_NODES).withColumn("depth", _array_depth())
-    large_keys = arrays.filter(F.col("nodes") > SMALL_TREE_NODES).select("model_id", "tree_id")
-    if large_keys.isEmpty():
-        return small
-    large_nodes = nodes.join(large_keys, ["model_id", "tree_id"], "left_semi")
-    large = arrays.join(tree_depths(large_nodes), ["model_id", "tree_id"], "inner")
-    return small.unionByName(large)
-
-
-def _array_depth() -> "F.Column":
-    """Depth of a small tree from its child arrays in one pass over the nodes in pre-order."""
-    depths = F.aggregate(
-        F.sequence(F.lit(0), F.col("nodes") - 1),
-        F.array_repeat(F.lit(0), F.col("nodes")),
-        lambda acc, i: F.transform(
-            acc,
-            lambda d, j: F.when(
-                (F.get(F.col("left_id"), i) == j) | (F.get(F.col("right_id"), i) == j), F.get(acc, i) + 1
-            ).otherwise(d),
-        ),
-    )
-    return F.array_max(depths)
-
-
-def leaf_of(features: str = "features") -> "F.Column":
-    """Node id reached from the root: at a split go left when x[feature] <= threshold, else right.
-
-    Lookups use ``get`` so a dangling child id or an out-of-range feature
-    gives null instead of an error; such walks end on null, not on a leaf.
-    """
-
-    def step(node, _):
-        feature = F.get(F.col("feature"), node)
-        return F.when(node.isNull(), node).when(feature.isNull(), node).when(
-            F.get(F.col(features), feature) <= F.get(F.col("threshold"), node), F.get(F.col("left_id"), node)
-        ).otherwise(F.get(F.col("right_id"), node))
-
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.col("depth"), F.lit(1))), F.lit(0), step)
-
-
-def tree_leaves(
-    points: DataFrame, trees: DataFrame, models: DataFrame, datasets: DataFrame, small_limit: int = SMALL_TREE_NODES
-) -> DataFrame:
-    """(model_id, tree_id, row_id, dataset_id, leaf_id, leaf_value, weight) for every usable point and tree.
-
-    Trees of at most ``small_limit`` nodes are walked in-row from their node
-    arrays (one projection, no shuffle).  Larger trees would put their whole
-    arrays on every scored row, so they are walked level by level instead:
-    one join of the (point, tree, node) frontier with the node table per
-    level.  A walk that hits a missing child reaches no leaf and gives no row.
-    """
-    placed = trees.join(models.select("model_id", "dataset_id"), "model_id", "inner")
-    usable = points.select("row_id", "dataset_id", "features").join(
-        datasets.select("dataset_id", "num_features"), "dataset_id", "inner"
-    ).filter(usable_features("features", F.col("num_features"))).select("row_id", "dataset_id", "features")
-    small = placed.filter(F.col("nodes") <= small_limit)
-    walked = usable.join(small, "dataset_id", "inner").withColumn("leaf_id", leaf_of())
-    reached = walked.filter(F.col("leaf_id").isNotNull() & F.get(F.col("feature"), F.col("leaf_id")).isNull())
-    out = reached.select(
-        "model_id", "tree_id", "row_id", "dataset_id",
-        F.col("leaf_id").cast("int").alias("leaf_id"),
-        F.get(F.col("leaf"), F.col("leaf_id")).alias("leaf_value"),
-        "weight",
-    )
-    large = placed.filter(F.col("nodes") > small_limit)
-    if large.isEmpty():
-        return out
-    return out.unionByName(_walk_by_levels(usable, large))
-
-
-def _walk_by_levels(usable: DataFrame, large: DataFrame, max_levels: int = 64) -> DataFrame:
-    """Leaves of large trees by joins: the frontier holds (point, tree, node) and moves one level per join."""
-    keys = ["model_id", "tree_id"]
-    nodes = large.select(
-        *keys,
-        "weight",
-        F.posexplode(F.arrays_zip("feature", "threshold", "left_id", "right_id", "leaf")).alias("node_id", "n"),
-    ).select(*keys, "weight", "node_id", "n.*").persist()
-    frontier = usable.join(large.select(*keys, "dataset_id"), "dataset_id", "inner").withColumn("node_id", F.lit(0))
-    done = []
-    for _ in range(max_levels):
-        at = frontier.join(nodes, [*keys, "node_id"], "inner")
-        done.append(
-            at.filter(F.col("feature").isNull()).select(
-                *keys, "row_id", "dataset_id", F.col("node_id").cast("int").alias("leaf_id"),
-                F.col("leaf").alias("leaf_value"), "weight",
-            )
-        )
-        step = F.when(
-            F.get(F.col("features"), F.col("feature")) <= F.col("threshold"), F.col("left_id")
-        ).otherwise(F.col("right_id"))
-        moving = at.filter(F.col("feature").isNotNull()).select(
-            *keys, "row_id", "dataset_id", "features", step.alias("node_id")
-        ).filter(F.col("node_id").isNotNull()).persist()
-        if moving.count() == 0:
-            break
-        frontier = moving
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def hard_votes(leaves: DataFrame) -> DataFrame:
-    """One vote per tree; the class with most votes wins, ties to the smallest class.
-
-    The walk emits all trees of a model for one point together, so the
-    per-(model, point, class) counts are combined inside each task before
-    the shuffle.
-    """
-    votes = (
-        leaves.filter(F.col("leaf_value").isNotNull())
-        .groupBy("model_id", "row_id", "leaf_value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    best = votes.groupBy("model_id", "row_id").agg(
-        F.max(F.struct(F.col("n"), (-F.col("leaf_value")).alias("neg"))).alias("_b")
-    )
-    return best.select(
-        "model_id", "row_id", (-F.col("_b.neg")).alias("prediction"), F.col("_b.n").cast("int").alias("votes")
-    )
-
-
-def boosted_margins(leaves: DataFrame) -> DataFrame:
-    """Weighted sum of leaf values per (model, point); class 1 when positive."""
-    from layercake.functions.vectors import sign_class
-
-    margins = leaves.groupBy("model_id", "row_id").agg(F.sum(F.col("weight") * F.col("leaf_value")).alias("margin"))
-    return margins.select("model_id", "row_id", "margin", sign_class("margin").alias("prediction"))

@@ -25,6 +25,16 @@ def _bucket_splits(df: DataFrame, key: str, buckets: int) -> list[float]:
     return [float("-inf"), *inner, float("inf")]
 
 
+def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``df`` with its rows' bucket of the order key in ``_bucket``; a single one where there is nothing to cut."""
+    splits = _bucket_splits(df, key, buckets)
+    if len(splits) < 3:
+        return df.withColumn("_bucket", F.lit(0))
+    keyed = df.withColumn("_okey", F.col(key).cast("double"))
+    cut = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bucket", handleInvalid="keep").transform(keyed)
+    return cut.withColumn("_bucket", F.col("_bucket").cast("int")).drop("_okey")
+
+
 def with_dense_ordinal(
     df: DataFrame,
     group_cols: list[str],
@@ -41,10 +51,7 @@ def with_dense_ordinal(
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     key = order_cols[0]
-    splits = _bucket_splits(df, key, buckets)
-    keyed = df.withColumn("_okey", F.col(key).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bucket", handleInvalid="keep").transform(keyed)
-    bucketed = bucketed.withColumn("_bucket", F.col("_bucket").cast("int")).drop("_okey")
+    bucketed = _bucketed(df, key, buckets)
 
     counts = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     by_group = Window.partitionBy(*group_cols) if group_cols else Window
@@ -73,10 +80,7 @@ def with_max_before(
     spark = df.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    splits = _bucket_splits(df, order_col, buckets)
-    keyed = df.withColumn("_okey", F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bucket", handleInvalid="keep").transform(keyed)
-    bucketed = bucketed.withColumn("_bucket", F.col("_bucket").cast("int")).drop("_okey")
+    bucketed = _bucketed(df, order_col, buckets)
     per_bucket = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_prev"))

@@ -8,11 +8,14 @@ re-parsing text.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.functions.vectors import has_nan
 from layercake.operators.ordinal import with_dense_ordinal
+from layercake.session import job_dir
 from layercake.sources import stores
 from layercake.sources import text_points as tp
 from layercake.sources.tables import Tables
@@ -163,7 +166,11 @@ def export_dense_text(spark: SparkSession, points: DataFrame, out_root: str) ->
 
 
 def write_dense_points(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Usable points of each data set and split as space-separated text lines, label first."""
+    """Usable points of each data set and split as space-separated text lines, label first.
+
+    Without ``out_root`` the export goes to a folder of the work folder that belongs to ``root``, so that a
+    later run replaces it.
+    """
     points = Tables(spark, root).points
-    out = out_root or stores.fresh_dir(spark, "write_dense_points")
+    out = out_root or job_dir(spark, "write_dense_points", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12])
     return export_dense_text(spark, points, out)

@@ -50,11 +50,11 @@ def score_with(points: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def _single_fit(spark: SparkSession, root: str, setting: DescentSetting) -> DataFrame:
+def _single_fit(spark: SparkSession, root: str, setting: DescentSetting, keep_empty: bool = False) -> DataFrame:
     t = Tables(spark, root)
     widths = binary_widths(t.datasets)
     train = training_rows(usable_points(t.points, t.datasets))
-    fits = fit_descent(train, [(g, setting) for g in sorted(widths)], widths)
+    fits = fit_descent(train, [(g, setting) for g in sorted(widths)], widths, keep_empty=keep_empty)
     return weights_frame(
         spark,
         [(r.group, [float(x) for x in r.weights], r.steps) for r in fits],
@@ -183,7 +183,7 @@ def evaluation_report(scored: DataFrame, group_col: str = "dataset_id") -> DataF
 def evaluate_logistic_report(spark: SparkSession, root: str, reg_param: float = 1.0) -> DataFrame:
     """Logistic fit with an L2 penalty (default 1) per binary data set, reported on its test rows."""
     t = Tables(spark, root)
-    weights = _single_fit(spark, root, DescentSetting("logistic", "l2", reg_param)).select("dataset_id", "weights")
+    weights = _single_fit(spark, root, DescentSetting("logistic", "l2", reg_param), keep_empty=True).select("dataset_id", "weights")
     test = usable_points(t.points, t.datasets).filter(F.col("split") == "test")
     return evaluation_report(score_with(test, weights))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from layercake.functions.vectors import sign_class, stable_sigmoid
 from layercake.operators import model_store as ms
+from layercake.operators import tree_walk
 from layercake.sources.tables import Tables
 
 # Margins of stored logistic and SVM models for every point of their data sets (null when unusable).
@@ -175,105 +176,71 @@ SCORE_MULTINOMIAL_SQL = _class_scores_sql("multinomial", False)
 SCORE_NAIVE_BAYES_SQL = _class_scores_sql("naive_bayes", True)
 
 
-def _tree_leaves(spark: SparkSession, root: str, families) -> DataFrame:
-    t = Tables(spark, root)
-    models = t.models.filter(F.col("family").isin(*families))
-    return ms.tree_leaves(t.points, ms.tree_arrays(t.tree_nodes), models, t.datasets)
-
-
-def _unusable_points(spark: SparkSession, root: str, families) -> DataFrame:
-    """(model_id, row_id) for points of a tree model's data set that cannot be walked."""
-    from layercake.functions.vectors import usable_features
-
-    t = Tables(spark, root)
-    models = t.models.filter(F.col("family").isin(*families)).select("model_id", "dataset_id")
-    pts = t.points.join(t.datasets.select("dataset_id", "num_features"), "dataset_id", "inner").filter(
-        ~usable_features("features", F.col("num_features"))
-    )
-    return pts.select("row_id", "dataset_id").join(models, "dataset_id", "inner").select("model_id", "row_id")
-
-
 def tree_leaf_assignment(spark: SparkSession, root: str) -> DataFrame:
     """The leaf every usable point reaches in every stored tree of its data set's tree models."""
     t = Tables(spark, root)
-    return ms.tree_leaves(t.points, ms.tree_arrays(t.tree_nodes), t.models, t.datasets).select(
+    return tree_walk.tree_leaves(t.points, t.tree_nodes, t.models, t.datasets).select(
         "model_id", "tree_id", "row_id", "leaf_id", "leaf_value"
     )
 
 
 def score_tree_ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Forest and decision-tree predictions by one vote per tree; ties go to the smallest class."""
-    families = ("random_forest", "decision_tree")
-    scored = ms.hard_votes(_tree_leaves(spark, root, families))
-    missing = _unusable_points(spark, root, families).select(
-        "model_id", "row_id", F.lit(None).cast("double").alias("prediction"), F.lit(None).cast("int").alias("votes")
-    )
-    return scored.unionByName(missing)
+    t = Tables(spark, root)
+    models = t.models.filter(F.col("family").isin("random_forest", "decision_tree"))
+    return tree_walk.tree_votes(t.points, t.tree_nodes, models, t.datasets)
 
 
 def score_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Boosted-tree margins (weighted sum of leaf values) and classes (1 when the margin is positive)."""
-    families = ("boosted_trees",)
-    scored = ms.boosted_margins(_tree_leaves(spark, root, families))
-    missing = _unusable_points(spark, root, families).select(
-        "model_id", "row_id", F.lit(None).cast("double").alias("margin"), F.lit(None).cast("double").alias("prediction")
-    )
-    return scored.unionByName(missing)
+    t = Tables(spark, root)
+    models = t.models.filter(F.col("family") == "boosted_trees")
+    return tree_walk.tree_margins(t.points, t.tree_nodes, models, t.datasets)
 
 
 def tree_structure_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per stored tree: node, split and leaf counts, depth and weight -- a queryable model dump."""
-    trees = ms.tree_arrays(Tables(spark, root).tree_nodes)
-    return trees.select(
-        "model_id",
-        "tree_id",
-        F.col("nodes").cast("bigint").alias("nodes"),
-        F.size(F.filter("feature", lambda f: f.isNotNull())).cast("bigint").alias("splits"),
-        F.size(F.filter("feature", lambda f: f.isNull())).cast("bigint").alias("leaves"),
-        F.col("depth").cast("int").alias("depth"),
-        "weight",
-    )
+    return tree_walk.tree_shapes(Tables(spark, root).tree_nodes)
 
 
-# Walk every usable point through every stored tree with a recursive query.
+# Walk every usable point through every stored tree with a recursive query. UNION drops repeated steps, so a
+# way back to an earlier node ends the walk.
 TREE_WALK_SQL = """
 WITH RECURSIVE nodes AS (SELECT DISTINCT * FROM tree_nodes),
 usable AS (SELECT p.row_id, p.dataset_id, p.features FROM points p JOIN datasets d USING (dataset_id)
            WHERE p.features IS NOT NULL AND len(p.features) = d.num_features
              AND len(list_filter(p.features, lambda v: isnan(v))) = 0),
 trees AS (SELECT DISTINCT n.model_id, n.tree_id, m.dataset_id, m.family FROM nodes n JOIN models m USING (model_id)),
-walk(model_id, tree_id, row_id, node_id, family) AS (
-  SELECT t.model_id, t.tree_id, u.row_id, 0, t.family FROM trees t JOIN usable u ON u.dataset_id = t.dataset_id
-  UNION ALL
+walk(model_id, tree_id, row_id, node_id) AS (
+  SELECT t.model_id, t.tree_id, u.row_id, 0 FROM trees t JOIN usable u ON u.dataset_id = t.dataset_id
+  UNION
   SELECT w.model_id, w.tree_id, w.row_id,
-         CASE WHEN u.features[n.feature + 1] <= n.threshold THEN n.left_id ELSE n.right_id END, w.family
+         CASE WHEN u.features[n.feature + 1] <= n.threshold THEN n.left_id
+              WHEN u.features[n.feature + 1] > n.threshold THEN n.right_id END
   FROM walk w JOIN nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
   JOIN usable u ON u.row_id = w.row_id
   WHERE n.feature IS NOT NULL),
-leaves AS (SELECT w.model_id, w.tree_id, w.row_id, w.node_id AS leaf_id, n.prediction AS leaf_value, n.tree_weight, w.family
-           FROM walk w JOIN nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
-           WHERE n.feature IS NULL)
+reached AS (SELECT w.model_id, w.tree_id, w.row_id, w.node_id AS leaf_id, n.prediction AS leaf_value, n.tree_weight
+            FROM walk w JOIN nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+            WHERE n.feature IS NULL),
+pairs AS (SELECT DISTINCT t.model_id, t.family, p.row_id FROM trees t JOIN points p ON p.dataset_id = t.dataset_id)
 """
 
-TREE_LEAF_ASSIGNMENT_SQL = TREE_WALK_SQL + "SELECT model_id, tree_id, row_id, leaf_id, leaf_value FROM leaves"
+TREE_LEAF_ASSIGNMENT_SQL = TREE_WALK_SQL + """
+SELECT t.model_id, t.tree_id, u.row_id, r.leaf_id, r.leaf_value FROM trees t JOIN usable u ON u.dataset_id = t.dataset_id
+LEFT JOIN reached r ON r.model_id = t.model_id AND r.tree_id = t.tree_id AND r.row_id = u.row_id
+"""
 
 SCORE_BOOSTED_TREES_SQL = TREE_WALK_SQL + """,
-unusable AS (SELECT m.model_id, p.row_id FROM points p JOIN datasets d USING (dataset_id) JOIN models m ON m.dataset_id = p.dataset_id
-             WHERE m.family = 'boosted_trees' AND NOT coalesce(len(p.features) = d.num_features
-                   AND len(list_filter(p.features, lambda v: isnan(v))) = 0, false))
-SELECT model_id, row_id, sum(tree_weight * leaf_value) AS margin,
-       CASE WHEN sum(tree_weight * leaf_value) > 0 THEN 1.0 ELSE 0.0 END AS prediction
-FROM leaves WHERE family = 'boosted_trees' GROUP BY model_id, row_id
-UNION ALL SELECT model_id, row_id, NULL, NULL FROM unusable
+margins AS (SELECT model_id, row_id, sum(tree_weight * leaf_value) AS margin FROM reached GROUP BY ALL)
+SELECT model_id, row_id, margin, CASE WHEN margin > 0 THEN 1.0 WHEN margin <= 0 THEN 0.0 END AS prediction
+FROM pairs LEFT JOIN margins USING (model_id, row_id) WHERE family = 'boosted_trees'
 """
 
 SCORE_TREE_ENSEMBLE_SQL = TREE_WALK_SQL + """,
-unusable AS (SELECT m.model_id, p.row_id FROM points p JOIN datasets d USING (dataset_id) JOIN models m ON m.dataset_id = p.dataset_id
-             WHERE m.family IN ('random_forest', 'decision_tree') AND NOT coalesce(len(p.features) = d.num_features
-                   AND len(list_filter(p.features, lambda v: isnan(v))) = 0, false)),
-votes AS (SELECT model_id, row_id, leaf_value, count(*) AS n FROM leaves
-          WHERE family IN ('random_forest', 'decision_tree') AND leaf_value IS NOT NULL GROUP BY ALL)
-SELECT model_id, row_id, arg_max(leaf_value, n * 1e6 - leaf_value) AS prediction, max(n)::INTEGER AS votes
-FROM votes GROUP BY model_id, row_id
-UNION ALL SELECT model_id, row_id, NULL, NULL FROM unusable
+votes AS (SELECT model_id, row_id, leaf_value, count(*) AS n FROM reached WHERE leaf_value IS NOT NULL GROUP BY ALL),
+best AS (SELECT model_id, row_id, arg_max(leaf_value, n * 1e6 - leaf_value) AS prediction, max(n)::INTEGER AS votes
+         FROM votes GROUP BY model_id, row_id)
+SELECT model_id, row_id, prediction, votes
+FROM pairs LEFT JOIN best USING (model_id, row_id) WHERE family IN ('random_forest', 'decision_tree')
 """

@@ -291,9 +291,14 @@ GROUP BY ALL
 
 
 def constant_meta_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Models whose chosen predictions are all one class: meta columns that carry no information."""
-    t = Tables(spark, root)
-    return ev.constant_models(chosen_predictions(current_predictions(t.predictions)), t.models)
+    """Models whose current predictions are all one class: meta columns that carry no information."""
+    return ev.constant_models(current_predictions(Tables(spark, root).predictions))
+
+
+CONSTANT_META_COLUMNS_SQL = "WITH " + CURRENT_SQL + """
+SELECT model_id, min(prediction) AS value, count(*) AS rows FROM cur WHERE prediction IS NOT NULL
+GROUP BY model_id HAVING min(prediction) = max(prediction)
+"""
 
 
 def reshape_blocks(spark: SparkSession, root: str, run_id: int | None = None, block_size: int = 47) -> DataFrame:

@@ -31,6 +31,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of every file below ``path``."""
+    p, fs = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().getName(), int(f.getLen()), int(f.getModificationTime())))
+    return sorted(found)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (overwriting only that file)."""
     p, fs = _fs(spark, path)

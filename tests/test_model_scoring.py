@@ -54,24 +54,3 @@ def test_tree_structure_summary(spark, small_root):
         assert (r.nodes, r.splits, r.leaves, r.weight) == (n, s, leaves, w)
         assert leaves == s + 1
         assert 0 <= r.depth <= s
-
-
-def test_depth_paths_agree(spark, small_root):
-    from layercake.operators import model_store as ms
-
-    nodes = spark.read.parquet(f"{small_root}/tree_nodes.parquet")
-    in_row = {(r.model_id, r.tree_id): r.depth for r in ms.tree_arrays(nodes).collect()}
-    by_level = {(r.model_id, r.tree_id): r.depth for r in ms.tree_depths(nodes.dropDuplicates(["model_id", "tree_id", "node_id"])).collect()}
-    assert in_row == by_level and len(in_row) > 100
-
-
-def test_join_walk_equals_array_walk(spark, odd_root):
-    from layercake.operators import model_store as ms
-    from layercake.sources.tables import Tables
-
-    t = Tables(spark, odd_root)
-    trees = ms.tree_arrays(t.tree_nodes)
-    cols = ["model_id", "tree_id", "row_id", "leaf_id", "leaf_value"]
-    in_row = sorted(tuple(r) for r in ms.tree_leaves(t.points, trees, t.models, t.datasets).select(*cols).collect())
-    by_level = sorted(tuple(r) for r in ms.tree_leaves(t.points, trees, t.models, t.datasets, small_limit=0).select(*cols).collect())
-    assert in_row == by_level and len(in_row) > 1000

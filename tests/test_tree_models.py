@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from layercake.operators import ml_fits
-from layercake.operators import model_store as ms
+from layercake.operators import tree_walk
 from layercake.plans import tree_models as tm
 from layercake.sources.tables import Tables
 from tests.conftest import sql_rows
@@ -23,8 +23,8 @@ def _walk_matches_transform(spark, root, dataset_id, estimator, classes, boosted
     model = estimator.fit(train)
     nodes = ml_fits.node_table(spark, model, "test").withColumn("model_id", F.lit(1).cast("bigint"))
     owners = spark.createDataFrame([(1, dataset_id)], "model_id bigint, dataset_id bigint")
-    leaves = ms.tree_leaves(t.points, ms.tree_arrays(nodes), owners, t.datasets)
-    ours = ms.boosted_margins(leaves) if boosted else ms.hard_votes(leaves)
+    score = tree_walk.tree_margins if boosted else tree_walk.tree_votes
+    ours = score(t.points, nodes, owners, t.datasets)
     ours = {r.row_id: r.prediction for r in ours.collect()}
     scored = rows.select("row_id", "label", array_to_vector("features").alias("features"))
     spark_pred = model.transform(scored)
@@ -74,3 +74,9 @@ def test_multinomial_fit_is_a_stationary_point(spark, small_root):
     grad_b = (P - Y).mean(axis=0)
     assert np.abs(grad_w).max() < 1e-4
     assert np.abs(grad_b).max() < 1e-4
+
+
+def test_one_training_class_gives_finite_intercepts():
+    found = tm.finite_intercepts(np.array([np.inf, -np.inf, -np.inf]))
+    assert np.isfinite(found).all() and abs(found.sum()) < 1e-9 and found[0] > found[1] + 40
+    assert np.allclose(tm.finite_intercepts(np.array([1.0, 2.0, 3.0])), [-1, 0, 1])
