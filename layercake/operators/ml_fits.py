@@ -80,7 +80,8 @@ def decision_tree(max_depth: int, seed: int = 42) -> DecisionTreeClassifier:
 
 def random_forest(num_trees: int, max_depth: int = 4, seed: int = 42) -> RandomForestClassifier:
     return RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, impurity="gini", maxBins=32, featureSubsetStrategy="auto", seed=seed
+        numTrees=num_trees, maxDepth=max_depth, impurity="gini", maxBins=32, featureSubsetStrategy="auto", seed=seed,
+        maxMemoryInMB=1024,  # a level of a large forest in one pass instead of several
     )
 
 

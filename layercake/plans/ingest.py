@@ -165,6 +165,11 @@ def export_dense_text(spark: SparkSession, points: DataFrame, out_root: str) ->
     return lines
 
 
+def export_folder(spark: SparkSession, root: str) -> str:
+    """The folder below the work folder that holds the exports of one set of tables."""
+    return job_dir(spark, "write_dense_points", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12])
+
+
 def write_dense_points(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Usable points of each data set and split as space-separated text lines, label first.
 
@@ -172,5 +177,5 @@ def write_dense_points(spark: SparkSession, root: str, out_root: str | None = No
     later run replaces it.
     """
     points = Tables(spark, root).points
-    out = out_root or job_dir(spark, "write_dense_points", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12])
+    out = out_root or export_folder(spark, root)
     return export_dense_text(spark, points, out)
