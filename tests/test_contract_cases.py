@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layercake.operators.ordinal import with_dense_ordinal
-from layercake.plans import ingest, linear_models, prediction_log, stacking
+from layercake.plans import ensembles, ingest, linear_models, prediction_log, stacking
 from layercake.sources import stores
 from tests.conftest import assert_same_rows
 
@@ -33,6 +33,11 @@ def test_sets_without_training_rows_are_reported(spark, without_training):
     assert {r.dataset_id for r in stacking.stack_linear_resumable(spark, without_training).collect()} == {1, 2}
 
 
+def test_boosting_reports_sets_without_a_learner(spark, without_training):
+    found = {r.dataset_id: (r.rounds, r.test_rows, r.wrong) for r in ensembles.adaboost_ensemble(spark, without_training, 2, 5).collect()}
+    assert set(found) == {1, 2} and found[2] == (0, 6, 3)
+
+
 def test_an_export_replaces_the_one_before(spark, without_training):
     for _ in range(2):
         ingest.write_dense_points(spark, without_training)
