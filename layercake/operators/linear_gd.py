@@ -11,17 +11,21 @@ weights, without an intercept, on unscaled features:
       l1        u = w - a*g;  w' = sign(u) * max(0, |u| - a*r)
       from t = 2, stop and keep w' when |w' - w| < tol * max(|w'|, 1)
 
-Many fits run at once: every (group, setting) pair -- a group is a data set,
-or a data set and a bootstrap replica, or a fold -- shares one scan per
-step.  Each task turns its Arrow batches into dense matrices and adds up
-``X^T coef`` for every active fit with numpy; only those per-task sums
-(fits x width numbers) are shuffled, and only their totals reach the Spark driver,
-which applies the update.  The training rows are persisted for the length of
-the fit; a lost block is recomputed from its lineage.
+Many fits run at once and share one scan per step.  Training rows are packed
+once into blocks of raw doubles, one per group and batch, and persisted; each
+step hands these blocks to numpy without converting a row again, multiplies
+them with the weights of all fits that learn from the group, and shuffles only
+the per-task sums (fits x width numbers).  Their totals reach the Spark driver,
+which applies the update.  A lost block is recomputed from its lineage.
+
+Folds and bootstrap replicas store each row once as well: a fit can learn from
+several groups (all folds but its own), and rows can carry one weight per
+replica, from which each fit takes its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -46,6 +50,7 @@ class DescentSetting:
     reg_param: float = 0.01
     max_steps: int = 100
     tolerance: float | None = 0.001
+    without: int | None = None  # position of a feature that the fit must not use
 
     def __post_init__(self):
         if self.loss not in LOSSES:
@@ -81,78 +86,71 @@ def _softplus(m: np.ndarray) -> np.ndarray:
     return np.maximum(m, 0.0) + np.log1p(np.exp(-np.abs(m)))
 
 
-def _partial_sums(state: dict, weighted: bool):
-    """Build the per-task function: sums of [weight, log loss, gradient...] per active fit.
+BLOCK_SCHEMA = "g bigint, labels binary, features binary, weights binary"
+SUMS_SCHEMA = "g bigint, sums array<double>"
 
-    ``state`` maps a group to (fit indices, weight matrix S x d, hinge flags S).
+
+def _matrix(lists: pa.ListArray, rows: np.ndarray) -> np.ndarray:
+    """The lists of these rows, which have equal lengths, as a matrix."""
+    offsets = lists.offsets.to_numpy()
+    width = offsets[rows[0] + 1] - offsets[rows[0]]
+    return lists.values.to_numpy(zero_copy_only=False)[offsets[rows][:, None] + np.arange(width)]
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block for each group of a batch: labels, features and weights as bytes of doubles."""
+    for batch in batches:
+        groups, labels = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+        for g in np.unique(groups):
+            rows = np.flatnonzero(groups == g)
+            parts = labels[rows], _matrix(batch.column(2), rows), _matrix(batch.column(3), rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([g], pa.int64()), *[pa.array([np.ascontiguousarray(p).tobytes()], pa.binary()) for p in parts]],
+                names=["g", "labels", "features", "weights"],
+            )
+
+
+def _partial_sums(state: dict, with_loss: bool):
+    """Build the per-task function: per group a row [weight, log loss, gradient...] for each fit, end to end.
+
+    ``state`` maps a group to (weight matrix fits x width, hinge flags, positions of the fits' row weights).
     """
 
-    def run(batches):
-        acc: dict[tuple[int, int], np.ndarray] = {}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc: dict[int, np.ndarray] = {}
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            groups = batch.column(0).to_numpy(zero_copy_only=False)
-            labels = batch.column(1).to_numpy(zero_copy_only=False)
-            feats = batch.column(2)
-            offsets = feats.offsets.to_numpy()
-            values = feats.values.to_numpy(zero_copy_only=False)
-            row_w = batch.column(3).to_numpy(zero_copy_only=False) if weighted else None
-            for g in np.unique(groups):
-                entry = state.get(int(g))
-                if entry is None:
+            for i, g in enumerate(batch.column(0).to_pylist()):
+                if g not in state:
                     continue
-                fit_ids, W, hinge = entry
-                d = W.shape[1]
-                idx = np.nonzero(groups == g)[0]
-                X = values[offsets[idx][:, None] + np.arange(d)[None, :]]
-                y = labels[idx][:, None]
-                w = row_w[idx][:, None] if weighted else np.ones((len(idx), 1))
-                m = X @ W.T
+                fitted, hinge, weight_at = state[g]
+                y, X, w = (np.frombuffer(batch.column(c)[i].as_buffer()) for c in (1, 2, 3))
+                X, w, y = X.reshape(len(y), -1), w.reshape(len(y), -1)[:, weight_at], y[:, None]
+                m = X @ fitted.T
                 sign = 2.0 * y - 1.0
-                coef = np.where(hinge[None, :], np.where(sign * m < 1.0, -sign, 0.0), _stable_sigmoid(m) - y)
-                coef = coef * w
-                grad = coef.T @ X
-                loss = (w * np.where(y > 0.5, _softplus(-m), _softplus(m))).sum(axis=0)
-                total = w.sum()
-                for k, fid in enumerate(fit_ids):
-                    vec = np.concatenate(([total, loss[k]], grad[k]))
-                    key = (int(g), int(fid))
-                    if key in acc:
-                        acc[key] += vec
-                    else:
-                        acc[key] = vec
-        if acc:
-            keys = list(acc)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([k[0] for k in keys], pa.int64()),
-                    pa.array([k[1] for k in keys], pa.int32()),
-                    pa.array([acc[k].tolist() for k in keys], pa.list_(pa.float64())),
-                ],
-                names=["g", "fit", "sums"],
-            )
+                coef = np.empty_like(m)
+                coef[:, hinge] = np.where(sign * m[:, hinge] < 1.0, -sign, 0.0)
+                coef[:, ~hinge] = _stable_sigmoid(m[:, ~hinge]) - y
+                loss = (w * _softplus(-sign * m)).sum(axis=0) if with_loss else np.zeros(len(fitted))
+                sums = np.column_stack([w.sum(axis=0), loss, (coef * w).T @ X])
+                acc[g] = acc[g] + sums if g in acc else sums
+        for g, sums in acc.items():
+            values = pa.ListArray.from_arrays(pa.array([0, sums.size], pa.int32()), pa.array(sums.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array([g], pa.int64()), values], names=["g", "sums"])
 
     return run
 
 
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("g", T.LongType()),
-        T.StructField("fit", T.IntegerType()),
-        T.StructField("sums", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _reduce(rows: DataFrame, state: dict, weighted: bool) -> dict[tuple[int, int], np.ndarray]:
-    """Total the per-task sums of every active fit: one vector sum per fit, a JVM aggregate with a partial step."""
-    partial = rows.mapInArrow(_partial_sums(state, weighted), PARTIAL_SCHEMA)
-    totals = partial.groupBy("g", "fit").agg(Summarizer.sum(array_to_vector("sums")).alias("v")).collect()
-    return {(r["g"], r["fit"]): r["v"].toArray() for r in totals}
+def _reduce(blocks: DataFrame, state: dict, with_loss: bool) -> dict[int, np.ndarray]:
+    """Total the per-task sums of every group: one vector sum, a JVM aggregate with a partial step."""
+    partial = blocks.mapInArrow(_partial_sums(state, with_loss), SUMS_SCHEMA)
+    totals = partial.groupBy("g").agg(Summarizer.sum(array_to_vector("sums")).alias("v")).collect()
+    return {r["g"]: r["v"].toArray().reshape(len(state[r["g"]][0]), -1) for r in totals}
 
 
 def _update(w: np.ndarray, grad: np.ndarray, a: float, s: DescentSetting) -> np.ndarray:
+    if s.without is not None:  # a weight that stays 0 leaves margins, norms and the other weights alone
+        grad = grad.copy()
+        grad[s.without] = 0.0
     if s.reg_type == "l2":
         return w * (1.0 - a * s.reg_param) - a * grad
     if s.reg_type == "l1":
@@ -171,6 +169,8 @@ def fit_descent(
     weight_col: str | None = None,
     trace: bool = False,
     keep_empty: bool = False,
+    learns_from: dict[int, list[int]] | None = None,
+    weight_at: dict[int, int] | None = None,
 ) -> list[DescentFit]:
     """Run every (group, setting) fit over ``rows``, sharing one scan per step.
 
@@ -180,11 +180,19 @@ def fit_descent(
     early, which costs one extra pass for the final loss.  A group without
     rows has no fit; with ``keep_empty`` it keeps the zero weights that every
     descent starts from, so that its test rows can still be reported.
+
+    A fit learns from the rows of its own group, or from those of the groups
+    that ``learns_from`` lists for it.  ``weight_col`` holds a number, or an
+    array of them from which ``weight_at`` picks each fit group's position.
     """
-    cols = [F.col(group_col).cast("bigint"), F.col(label_col).cast("double"), F.col(features_col)]
-    if weight_col:
-        cols.append(F.col(weight_col).cast("double"))
-    data = rows.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    weight = F.col(weight_col) if weight_col else F.lit(1.0)
+    weights = weight if weight_at else F.array(weight)
+    narrow = rows.select(
+        F.col(group_col).cast("bigint"), F.col(label_col).cast("double"), F.col(features_col).cast("array<double>"),
+        weights.cast("array<double>").alias("_weights"),
+    )
+    blocks = narrow.mapInArrow(_pack, BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    sources = learns_from or {}
     try:
         results = [
             DescentFit(group=g, setting_index=i, setting=s, weights=np.zeros(widths[g]))
@@ -193,26 +201,29 @@ def fit_descent(
         active = {i for i, r in enumerate(results)}
         max_steps = max((s.max_steps for _, s in fits), default=0)
         for t in range(1, max_steps + 2):
-            live = [i for i in active if t <= results[i].setting.max_steps or (trace and t == results[i].setting.max_steps + 1)]
+            live = [i for i in sorted(active) if t <= results[i].setting.max_steps + (1 if trace else 0)]
             if not live:
                 break
-            state: dict[int, tuple] = {}
+            learners: dict[int, list[int]] = {}
             for i in live:
-                r = results[i]
-                state.setdefault(r.group, []).append(i)
-            packed = {
+                for g in sources.get(results[i].group, [results[i].group]):
+                    learners.setdefault(g, []).append(i)
+            state = {
                 g: (
-                    np.array(ids, dtype=np.int64),
                     np.vstack([results[i].weights for i in ids]),
                     np.array([results[i].setting.loss == "hinge" for i in ids]),
+                    np.array([(weight_at or {}).get(results[i].group, 0) for i in ids]),
                 )
-                for g, ids in state.items()
+                for g, ids in learners.items()
             }
-            sums = _reduce(data, packed, bool(weight_col))
+            sums: dict[int, np.ndarray] = {}
+            for g, totals in _reduce(blocks, state, trace).items():
+                for i, vec in zip(learners[g], totals):
+                    sums[i] = sums[i] + vec if i in sums else vec
             for i in live:
                 r = results[i]
-                vec = sums.get((r.group, i))
-                if vec is None:
+                vec = sums.get(i)
+                if vec is None or not vec[0]:
                     active.discard(i)
                     continue
                 n, loss_sum, grad_sum = vec[0], vec[1], vec[2:]
@@ -238,7 +249,7 @@ def fit_descent(
                     active.discard(i)
         return [r for r in results if r.steps > 0 or keep_empty]
     finally:
-        data.unpersist()
+        blocks.unpersist()
 
 
 FIT_SCHEMA = T.StructType(

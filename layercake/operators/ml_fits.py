@@ -35,7 +35,8 @@ class GroupedInput:
     def __init__(self, spark: SparkSession, rows: DataFrame, group_col: str, name: str):
         self.spark = spark
         self.path = stores.fresh_dir(spark, "fit-input", name)
-        rows.write.partitionBy(group_col).parquet(self.path)
+        # One file for each small group, several for a large one: a fit starts a task for every file.
+        rows.hint("rebalance", group_col).write.partitionBy(group_col).parquet(self.path)
         self.reader = spark.read.parquet(self.path)
         self.groups = sorted(r[0] for r in self.reader.select(group_col).distinct().collect())
 
