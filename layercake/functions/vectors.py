@@ -38,6 +38,11 @@ def usable_features(features, width) -> Column:
     return f.isNotNull() & (F.size(f) == w) & ~has_nan(f)
 
 
+def finite_features(features, width) -> Column:
+    """True for exactly ``width`` values that are all finite numbers; otherwise false or null."""
+    return (F.size(_col(features)) == _col(width)) & F.forall(_col(features), lambda x: F.abs(x) < F.lit(float("inf")))
+
+
 def stable_sigmoid(margin) -> Column:
     """1 / (1 + exp(-m)) without overflow: large margins give exactly 0 or 1, never null."""
     m = _col(margin)

@@ -11,6 +11,8 @@ tasks agree with the first attempt.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ def _bucket_splits(df: DataFrame, key: str, buckets: int) -> list[float]:
         return [float("-inf"), float("inf")]
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.select(F.col(key).cast("double").alias(key)).approxQuantile(key, probs, 0.001)
-    inner = sorted(set(c for c in cuts if c is not None))
+    inner = sorted(set(c for c in cuts if c is not None and math.isfinite(c)))
     return [float("-inf"), *inner, float("inf")]
 
 
@@ -90,3 +92,21 @@ def with_max_before(
     return ranked.withColumn(
         name, F.greatest(start.cast(df.schema[value_col].dataType), F.col("_prev"), F.col("_inside"))
     ).drop("_bucket", "_prev", "_inside")
+
+
+def with_sums_before(df: DataFrame, group_cols: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
+    """Add ``<value>_before`` for each of ``value_cols``: its sum over the group's rows with a smaller order key.
+
+    The order key is numeric and occurs once in a group.  ``df`` is read three times, so pass a written table.
+    """
+    bucketed = _bucketed(df, order_col, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    per_bucket = bucketed.groupBy(*group_cols, "_bucket").agg(*[F.sum(v).alias(v) for v in value_cols])
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*group_cols, "_bucket", *[F.sum(v).over(earlier).alias(f"_{v}") for v in value_cols])
+    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    summed = bucketed.select("*", *[F.sum(v).over(inside).alias(f"{v}_before") for v in value_cols])
+    whole = {
+        f"{v}_before": F.coalesce(F.col(f"_{v}"), F.lit(0)) + F.coalesce(F.col(f"{v}_before"), F.lit(0)) for v in value_cols
+    }
+    joined = summed.join(offsets, [*group_cols, "_bucket"], "inner").withColumns(whole)
+    return joined.select(*df.columns, *whole)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.functions.vectors import has_nan
@@ -179,3 +179,50 @@ def write_dense_points(spark: SparkSession, root: str, out_root: str | None = No
     points = Tables(spark, root).points
     out = out_root or export_folder(spark, root)
     return export_dense_text(spark, points, out)
+
+
+def read_point_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed points from a folder of dense text files, laid out as ``export_dense_text`` writes them.
+
+    A line's place follows from its file, its block of the file and its place in the block, so that no task
+    needs a whole file or data set.  A token that is no number is an error.
+    """
+    folder = stores.current_version(spark, path) or path
+    text = spark.read.option("basePath", folder).option("lineSep", "\n").text(folder)
+    file = F.col("_metadata.file_name")
+    lines = text.select(
+        F.col("dataset_id").cast("bigint").alias("dataset_id"),
+        F.col("split").cast("string").alias("split"),
+        F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("bigint").alias("part"),  # above 99,999 names don't sort
+        file.alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        tp.cleaned(F.col("value")).alias("text"),
+    ).where(F.col("text") != "")
+    blocks = ["dataset_id", "split", "part", "file", "block"]
+    before = Window.partitionBy("dataset_id", "split").orderBy("part", "file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy(*blocks).agg(F.count(F.lit(1)).alias("n")).select(
+        *[F.col(c).alias(f"_{c}") for c in blocks], F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")
+    )
+    placed = lines.withColumn("place", F.row_number().over(Window.partitionBy(*blocks).orderBy("at")) - 1)
+    same_block = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in blocks]
+    number = F.transform(tp.tokens(F.col("text")), tp.number)
+    return placed.join(starts, same_block, "inner").withColumn("numbers", number).select(
+        "dataset_id", "split", (F.col("start") + F.col("place")).cast("bigint").alias("position"),
+        F.col("numbers")[0].alias("label"), F.slice("numbers", 2, F.size("numbers")).alias("features"),
+    )
+
+
+def reload_point_files(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Points read back from text files by path; without a path, from a new export of the stored points."""
+    if path is None:
+        path = stores.fresh_dir(spark, "exported_points")
+        export_dense_text(spark, Tables(spark, root).points, path)
+    return read_point_files(spark, path)
+
+
+RELOAD_POINT_FILES_SQL = """
+SELECT dataset_id, split, (row_number() OVER (PARTITION BY dataset_id, split ORDER BY row_id) - 1)::BIGINT AS position,
+       label, features
+FROM points WHERE features IS NOT NULL AND len(list_filter(features, lambda v: isnan(v))) = 0
+"""

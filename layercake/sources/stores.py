@@ -74,6 +74,13 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, run_stamp())
 
 
+def saved(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new folder and read back: computed once, and kept if an executor is lost."""
+    path = fresh_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def publish_version(spark: SparkSession, root: str, write) -> str:
     """Write a new version below ``root`` with ``write(path)``, then make it current."""
     version = run_stamp()

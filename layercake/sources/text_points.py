@@ -27,6 +27,13 @@ def tokens(text: Column) -> Column:
     return F.split(text, r"[ \t]+")
 
 
+def number(token: Column) -> Column:
+    """The token as a double, NaN and infinities included; anything else fails the job."""
+    known = token.rlike(DECIMAL_PATTERN) | token.rlike(r"^(NaN|[+-]?Infinity)$")
+    error = F.raise_error(F.concat(F.lit("not a number in a point file: '"), token, F.lit("'"))).cast("double")
+    return F.when(known, token.try_cast("double")).otherwise(error)
+
+
 def split_of(path: Column) -> Column:
     """'train' or 'test' from the file name suffix; null for anything else."""
     return F.when(path.endswith(".train"), F.lit("train")).when(path.endswith(".test"), F.lit("test"))
