@@ -25,6 +25,11 @@ class Learner:
     binary_only: bool = False
 
 
+def _svm(width: int, classes: int) -> Estimator:
+    # Near its optimum the hinge loss has kinks, where a finer tolerance costs many line searches for no gain.
+    return LinearSVC(regParam=0.01, fitIntercept=False, standardization=False, tol=1e-3)
+
+
 def _perceptron(width: int, classes: int) -> Estimator:
     return MultilayerPerceptronClassifier(layers=[width, 8, classes], maxIter=50, seed=42)
 
@@ -32,7 +37,7 @@ def _perceptron(width: int, classes: int) -> Estimator:
 LEARNERS = {
     found.name: found
     for found in (
-        Learner("svm", lambda w, c: LinearSVC(regParam=0.01, fitIntercept=False, standardization=False), binary_only=True),
+        Learner("svm", _svm, binary_only=True),
         Learner("multinomial", lambda w, c: ml_fits.multinomial("l2", 0.01)),
         Learner("decision_tree", lambda w, c: ml_fits.decision_tree(5)),
         Learner("random_forest", lambda w, c: ml_fits.random_forest(25)),
