@@ -55,6 +55,8 @@ COMMENT_NAMES = frozenset("comment comments commentlist disqus replies respond d
 ARTICLE_NAMES = frozenset("article main".split())
 CONSTANT_PAGES = 5  # pages that must share a text before it counts as part of the template
 REGION_SHARE = 0.8
+#: Tags that hold pieces of an article, and so never the whole of it.
+PIECES = "p|h[1-6]|ul|ol|dl|li|dt|dd|pre|blockquote|figure|figcaption|table|thead|tbody|tfoot|tr|caption"
 
 
 class Block:
@@ -195,13 +197,17 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
 
 
 def text_regions(wrappers: DataFrame) -> DataFrame:
-    """Per host the innermost part with most of the running text, and the template's constant places."""
+    """Per host the innermost container with most of the running text, and the template's constant places."""
     running = F.when(F.col("apart") | F.col("constant"), 0).otherwise(F.col("characters") - F.col("links"))
     steps = F.split("path", "/")
-    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda k: F.array_join(F.slice(steps, F.lit(1), k), "/"))
-    parts = wrappers.select("host", running.alias("running"), F.explode(above).alias("part")).groupBy("host", "part").agg(
-        F.sum("running").alias("running")
+    above = F.transform(
+        F.sequence(F.lit(1), F.size(steps)),
+        lambda k: F.struct(F.array_join(F.slice(steps, F.lit(1), k), "/").alias("part"), (k < F.size(steps)).alias("holds")),
     )
+    parts = wrappers.select("host", running.alias("running"), F.explode(above).alias("above")).groupBy("host", "above.part").agg(
+        F.sum("running").alias("running"), F.max("above.holds").alias("holds")
+    )
+    parts = parts.where(F.col("holds") & ~F.col("part").rlike(rf"/({PIECES})(\.|/|$)"))
     most = F.max("running").over(Window.partitionBy("host"))
     region = parts.withColumn("most", most).where((F.col("running") >= REGION_SHARE * F.col("most")) & (F.col("most") > 0))
     region = region.groupBy("host").agg(F.max_by("part", F.struct(F.size(F.split("part", "/")), "part")).alias("region"))
@@ -219,7 +225,7 @@ def main_text(page: str | None, region: str | None = None, constant: tuple[str,
     for chosen in (
         [b for b in left if b.article == "article"],
         [b for b in left if b.article],
-        [b for b in left if region and f"{b.path}/".startswith(f"{region}/") and b.path not in constant],
+        [b for b in left if region is not None and f"{b.path}/".startswith(f"{region}/") and b.path not in constant],
         [b for b in left if 2 * b.links <= len(b.text)],
     ):
         if chosen:

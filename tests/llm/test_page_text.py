@@ -44,3 +44,13 @@ def test_wrappers_tell_template_from_text(spark):
     expected |= {100: "", 101: main_text(PAGE), 102: ""}
     assert len(rows) == 12 and all(r.text == expected[r.page_id] for r in rows)
     assert extract_text(table.where("false")).count() == 0
+
+
+def test_all_kinds_of_blocks_of_an_unmarked_article(spark):
+    def page(k):
+        text = [" ".join(prose(s + k, n).split()) for s, n in ((0, 90), (100, 4), (200, 90), (300, 5), (400, 6))]
+        body = "<p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}</li></ul><pre>{}</pre>".format(*text)
+        return f"<div class=top>The same slogan</div><div class=body>{body}</div><div class=box>{prose(500 + k, 5)}</div>", "\n\n".join(text)
+
+    table = spark.createDataFrame([(k, "https://a.example/", page(k)[0]) for k in range(8)], "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(table).collect()} == {k: page(k)[1] for k in range(8)}
