@@ -7,15 +7,15 @@ stays constant. Folding repeats this way makes the result independent of the ord
 aligned, so a host's pages are aligned on many machines at once and a very large host is no hot spot: the
 wrapper is an aggregation over (host, place in the template).
 
-The wrapper tells the template's constant texts and the part that holds most of the running text. Pages that
-mark their article themselves need no guess.
+The wrapper tells the template's constant texts and the part that holds most of the running text. An article
+element is a hint only: where more text stands outside of it in that part, it is a teaser.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -175,7 +175,8 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
                     place[3] += len(b.text)
                     place[4] += min(b.links, len(b.text))
                 rows += [(host, path, n, h.intdigest() >> 1, apart, size, links) for path, (n, h, apart, size, links) in own.items()]
-                rows.append((host, "", 1, 0, True, 0, 0))
+                if own:
+                    rows.append((host, "", 1, 0, True, 0, 0))
             kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)],
@@ -211,21 +212,30 @@ def text_regions(wrappers: DataFrame) -> DataFrame:
     most = F.max("running").over(Window.partitionBy("host"))
     region = parts.withColumn("most", most).where((F.col("running") >= REGION_SHARE * F.col("most")) & (F.col("most") > 0))
     region = region.groupBy("host").agg(F.max_by("part", F.struct(F.size(F.split("part", "/")), "part")).alias("region"))
-    constant = wrappers.where("constant").groupBy("host").agg(F.collect_set("path").alias("constant"))
+    constant = wrappers.where("constant").groupBy("host").agg(
+        F.collect_set("path").alias("constant"), F.collect_set(F.when(~F.col("optional"), F.col("path"))).alias("always")
+    )
     return region.join(constant, "host", "full")
 
 
-def main_text(page: str | None, region: str | None = None, constant: tuple[str, ...] = ()) -> str:
+def main_text(page: str | None, region: str | None = None, constant: tuple[str, ...] = (), always: tuple[str, ...] = ()) -> str:
     """The article's blocks, two line ends apart.
 
-    An article element decides; else a main element; else the host's text region without constant texts;
-    and if the page has nothing there, all that isn't set apart.
+    An article element decides, unless the host's text region has more text outside of it; else a main element;
+    else the region without constant texts; and if the page has nothing there, all that isn't set apart.
+    Constant texts that every page of the host has (``always``) are left out of articles too.
     """
-    left = [b for b in blocks(page) if not b.within]
+    whole = [b for b in blocks(page) if not b.within]
+    left = [b for b in whole if b.path not in always] or whole
+    inside = [b for b in left if region is not None and f"{b.path}/".startswith(f"{region}/") and b.path not in constant]
+    article = [b for b in left if b.article == "article"]
+    if article and _running(b for b in inside if b.article != "article") > _running(article):
+        return "\n\n".join(b.text for b in inside)
     for chosen in (
-        [b for b in left if b.article == "article"],
+        article,
+        [b for b in whole if b.article == "article"],
         [b for b in left if b.article],
-        [b for b in left if region is not None and f"{b.path}/".startswith(f"{region}/") and b.path not in constant],
+        inside,
         [b for b in left if 2 * b.links <= len(b.text)],
     ):
         if chosen:
@@ -233,22 +243,29 @@ def main_text(page: str | None, region: str | None = None, constant: tuple[str,
     return ""
 
 
+def _running(some: Iterable[Block]) -> int:
+    """Characters outside links."""
+    return sum(max(0, len(b.text) - b.links) for b in some)
+
+
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html", into: str = "text") -> DataFrame:
     """``pages`` with the main text of each whole page in ``into`` (replaced if it exists).
 
     All rows and other columns stay. A null or empty page, and one without article text, gives an empty
     text. Pages without a host are a host of their own. ``pages`` is read twice.
     """
-    host, region, constant = (free_name(pages, name) for name in ("host", "region", "constant"))
-    regions = text_regions(cut(infer_wrappers(pages, url, page))).toDF(host, region, constant)
+    host, region, constant, always = (free_name(pages, name) for name in ("host", "region", "constant", "always"))
+    regions = text_regions(cut(infer_wrappers(pages, url, page))).toDF(host, region, constant, always)
 
-    def texts(own: pa.Array, parts: pa.Array, fixed: pa.Array) -> pa.Array:
-        rows = zip(own, parts.to_pylist(), fixed.to_pylist())
-        return pa.array([main_text(content.as_py(), part, tuple(paths or ())) for content, part, paths in rows], pa.string())
+    def texts(own: pa.Array, parts: pa.Array, fixed: pa.Array, everywhere: pa.Array) -> pa.Array:
+        rows = zip(own, parts.to_pylist(), fixed.to_pylist(), everywhere.to_pylist())
+        return pa.array([main_text(content.as_py(), part, tuple(c or ()), tuple(e or ())) for content, part, c, e in rows], pa.string())
 
-    texts.__annotations__ = dict.fromkeys(("own", "parts", "fixed", "return"), pa.Array)
-    found = F.arrow_udf(texts, "string").asNondeterministic()(F.col(f"`{page}`").cast("string"), F.col(region), F.col(constant))
-    return pages.withColumn(host, host_of(url)).join(regions, host, "left").withColumn(into, found).drop(host, region, constant)
+    texts.__annotations__ = dict.fromkeys(("own", "parts", "fixed", "everywhere", "return"), pa.Array)
+    found = F.arrow_udf(texts, "string").asNondeterministic()(
+        F.col(f"`{page}`").cast("string"), F.col(region), F.col(constant), F.col(always)
+    )
+    return pages.withColumn(host, host_of(url)).join(regions, host, "left").withColumn(into, found).drop(host, region, constant, always)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -54,3 +54,16 @@ def test_all_kinds_of_blocks_of_an_unmarked_article(spark):
 
     table = spark.createDataFrame([(k, "https://a.example/", page(k)[0]) for k in range(8)], "page_id int, url string, html string")
     assert {r.page_id: r.text for r in extract_text(table).collect()} == {k: page(k)[1] for k in range(8)}
+
+
+def test_wrappers_count_on_pages_with_article_elements_too(spark):
+    def text(k, words):
+        return " ".join(prose(k, words).split())
+
+    pages = [(k, "https://a.example/", f"<article><p class=hint>Read our rules</p><p>{text(k, 50)}</p></article>") for k in range(6)]
+    for k in range(10, 16):
+        teasers = [f"<article><p>{text(s + k, 6)}</p></article>" for s in (100, 200)]
+        pages.append((k, "https://b.example/", f"{teasers[0]}<div class=body><p>{text(k, 90)}</p><h2>More</h2></div>{teasers[1]}"))
+    table = spark.createDataFrame(pages, "page_id int, url string, html string")
+    rows = {r.page_id: r.text for r in extract_text(table).collect()}
+    assert rows == {k: text(k, 50) for k in range(6)} | {k: text(k, 90) for k in range(10, 16)}
