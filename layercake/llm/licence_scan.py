@@ -1,6 +1,6 @@
 """Licence statements in documents: a trained paragraph classifier, confirmed by templates.
 
-Each line of a text is a paragraph. Multinomial logistic regression over its one, two and three word
+Each line of a text is a paragraph, and so are a few lines in a row, as long notices are often wrapped. Multinomial logistic regression over its one, two and three word
 sequences tells licence families from ordinary text. It learns from well-known notices, alone and inside
 paragraphs of the corpus at hand, and from paragraphs without a licence. Part of these examples is held out:
 a family needs more probability than any wrong answer got there. Below that, or if no template of the
@@ -28,6 +28,7 @@ ORDINARY_PARAGRAPHS = 3_000  # paragraphs of the corpus to learn from, at most
 INSIDE_TEXTS = 8  # corpus paragraphs that each notice is put into
 CONFIRMED = 0.7  # share of a template's word pairs that a statement must have
 LEAST_PROBABILITY = 0.5
+LINES = 8  # lines that a wrapped notice may take up to where its family is certain
 
 
 def statements() -> list[tuple[str, str]]:
@@ -114,25 +115,45 @@ def train(docs: DataFrame, text: str = "text") -> LicenceModel:
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """A row per paragraph that states a licence.
+    """A row per statement of a licence.
 
-    Columns: the key, ``paragraph`` (line, from 0), ``licence`` (a family, or ``unknown``), ``probability``,
-    ``similarity`` (share of the closest template's word pairs) and ``statement``, the line itself. Null and
-    empty texts state nothing. Repeated rows give repeated rows. Other columns are not carried.
+    Columns: the key, ``paragraph`` (its first line, from 0), ``licence`` (a family, or ``unknown``),
+    ``probability``, ``similarity`` (share of the closest template's word pairs) and ``statement``, its lines.
+    Lines count together if only that makes their family certain. Null and empty texts state nothing.
+    Repeated rows give repeated rows. Other columns are not carried.
     """
     spark = docs.sparkSession
     pairs = spark.createDataFrame(statements(), "family string, text string").withColumn("words", words("text"))
     templates = pairs.where(F.col("family") != ORDINARY).groupBy("family").agg(F.collect_list(sequences("words", 2)).alias("templates"))
-    lines = docs.select(F.col(f"`{key}`").alias("key"), F.posexplode(F.split(F.col(f"`{text}`").cast("string"), "\n")).alias("paragraph", "text"))
-    judged = model.judge(lines.withColumn("words", words("text"))).where(F.col("family") != ORDINARY)
+    split = docs.select(F.col(f"`{key}`").alias("key"), F.monotonically_increasing_id().alias("row"),
+                        F.split(F.col(f"`{text}`").cast("string"), "\n").alias("lines"))
+    near = F.transform("lines", lambda line, at: F.struct(line.alias("text"), F.slice("lines", at + 2, LINES - 1).alias("next")))
+    lines = split.select("key", "row", F.posexplode(near).alias("paragraph", "near")).select("key", "row", "paragraph", "near.*")
+    some = lines.withColumn("words", words("text")).where(F.arrays_overlap("words", F.array(*map(F.lit, model.cues))))
+    gap = F.array_position(F.transform("next", lambda line: line.rlike(r"\p{L}")), False)  # a line without words ends a notice
+    most = F.when(gap > 0, gap).otherwise(F.size("next") + 1).cast("int")
+    spans = some.withColumn("width", F.explode(F.sequence(F.lit(1), most)))
+    spans = spans.withColumn("text", F.array_join(F.concat(F.array("text"), F.slice("next", F.lit(1), F.col("width") - 1)), "\n"))
+    judged = model.judge(spans.drop("next").withColumn("words", words("text"))).where(F.col("family") != ORDINARY)
     own = sequences("words", 2)
     similarity = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, own)) / F.size(t)))
     found = judged.join(F.broadcast(templates), "family").withColumn("similarity", similarity)  # a row per family
     sure = (F.col("probability") >= model.least) & (F.col("similarity") >= CONFIRMED)
-    return found.select(
-        F.col("key").alias(key), F.col("paragraph").cast("long"), F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("licence"),
-        "probability", "similarity", F.col("text").alias("statement"),
+    answer = F.struct(F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("licence"), "probability", "similarity", F.col("text").alias("statement"))
+    starts = found.select("key", "row", "paragraph", "width", sure.alias("sure"), answer.alias("answer")).groupBy("row", "paragraph").agg(
+        F.first("key").alias("key"), F.max(F.when(F.col("width") == 1, F.col("answer"))).alias("alone"),
+        F.min(F.when(F.col("sure"), F.struct("width", "answer"))).alias("shortest"),
     )
+    order = Window.partitionBy("row").orderBy("paragraph")
+    end = F.col("paragraph") + F.col("shortest.width") - 1
+    later = F.min("end").over(order.rangeBetween(1, LINES - 1))  # a notice that begins later and ends no later is the real one
+    chosen = starts.withColumn("end", end).withColumn("later", later)
+    chosen = chosen.withColumn("end", F.when(F.col("later").isNull() | (F.col("later") > F.col("end")), F.col("end")))
+    before = F.max("end").over(order.rangeBetween(1 - LINES, -1))
+    part = F.coalesce(F.col("before") >= F.col("paragraph"), F.lit(False))  # of a notice that began before
+    answer = F.when(F.col("end").isNotNull(), F.col("shortest.answer")).when(~part, F.col("alone"))
+    chosen = chosen.withColumn("before", before).withColumn("answer", answer).where("answer is not null")
+    return chosen.select(F.col("key").alias(key), F.col("paragraph").cast("long"), "answer.*")
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,24 @@ def test_statements_are_found_with_their_family(spark):
         assert all_texts[first + k].split("\n")[by_line[line].paragraph] == line
 
 
+WRAPPED = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+    "of this software and associated documentation files",
+    "bsd": "# Redistribution and use in source and binary forms, with or without\n"
+    "# modification, are permitted provided that the following conditions are met:",
+    "gpl": " * This program is free software: you can redistribute it and/or modify\n"
+    " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation",
+}
+
+
+def test_wrapped_notices_have_their_family(spark):
+    texts = [f"{prose(k, 50)}\n\n{notice}\n\n{prose(90 + k, 40)}" for k, notice in enumerate(WRAPPED.values())]
+    docs, all_texts = odd_documents(spark, [*texts, *[prose(200 + k, 300) for k in range(40)]])
+    first = all_texts.index(texts[0])
+    found = [(r.doc_id - first, r.licence) for r in find_licences(docs, train(docs)).collect()]
+    assert sorted(found) == list(enumerate(WRAPPED))
+
+
 def test_no_documents(spark):
     model = train(no_documents(spark))
     assert find_licences(no_documents(spark), model).count() == 0
