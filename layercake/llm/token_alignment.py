@@ -14,7 +14,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,11 @@ from layercake.sources.tables import read_table
 CHUNK_LINKS = 2_000_000  # different links per document, summed over the documents of a chunk, about
 TEXTS_AT_ONCE = 64
 PAIR_BITS = 32  # a pair of ids is one number: the first id, and the second one in the lower bits
+WORDS_KNOWN = 300_000  # words that a worker remembers, about
+LONGEST_KNOWN = 64
 SPACE = "▁"  # how the second vocabulary writes a space
+INNER_SPACE = re.compile(f"[^{SPACE}]{SPACE}")
+BEFORE_SPACE = [f"{chr(c)} " for c in range(0x3001) if chr(c).isspace()]
 
 
 class Side:
@@ -47,15 +54,30 @@ class Side:
         return self.lengths[ids].cumsum()
 
 
+@dataclass
+class Alignment:
+    """Numbers of tokens and groups, the groups as ``a1,a2|b1;a3|b2,b3``, and the links as bytes of 64-bit pairs."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    groups: str
+    links: bytes
+
+
 class Aligner:
-    """Aligns a byte-level tokenizer (JSON text) with a piece model (its file's bytes)."""
+    """Aligns a byte-level tokenizer (JSON text) with a piece model (its file's bytes).
+
+    Neither tokenizer joins what stands before a space with what follows, so a text is aligned word by word,
+    and words seen before are looked up. Words, not texts, are what both tokenizers are run on.
+    """
 
     def __init__(self, definition: str, model: bytes):
         self.definition, self.model = definition, model
-        self._ready = False
+        self.known: dict[str, tuple | None] | None = None
 
     def __getstate__(self) -> dict:
-        return {"definition": self.definition, "model": self.model, "_ready": False}
+        return {"definition": self.definition, "model": self.model, "known": None}
 
     def _prepare(self) -> None:
         self.encoder = Encoder(self.definition)
@@ -65,49 +87,91 @@ class Aligner:
             pieces[i] = piece
         self.first = Side(pieces, "|")
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        names = map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
+        names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
+        self.by_word = not any(INNER_SPACE.search(name) for name in names)
         self.second = Side([bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(names)], ";")
-        self._ready = True
+        self.shown = self.first.shown + self.second.shown
+        self.known = {}
 
-    def align(self, texts: list[str | None]) -> list[tuple | None]:
-        """Per text: both id arrays, the groups' cuts in both, and the links as pairs of ids; None without tokens."""
-        if not self._ready:
+    def align(self, texts: list[str | None]) -> list[Alignment | None]:
+        """One alignment per text, each read with a space before it; None for a text without tokens."""
+        if self.known is None:
             self._prepare()
-        found = []
-        for text, ids in zip(texts, self.pieces.encode([t or "" for t in texts], num_threads=1)):
-            found.append(self._align(f" {text}", np.array(ids, np.int64)) if text else None)
+        if len(self.known) > WORDS_KNOWN:
+            self.known.clear()
+        known = self.known
+        cut = [(words(text) if self.by_word else [text]) if text else [] for text in texts]
+        new = [word for word in set(chain.from_iterable(cut)) if word not in known]
+        # A word that ends in white space would run into the next one.
+        joinable = [word for word in new if self.by_word and word and not word[-1].isspace()]
+        known.update(self._align_words(joinable))
+        if len(joinable) < len(new):
+            known.update((word, self._align_words([word])[0][1]) for word in set(new).difference(joinable))
+        found = [self._joined(list(map(known.__getitem__, each))) for each in cut]
+        for word in new:
+            if len(word) > LONGEST_KNOWN:
+                del known[word]
         return found
 
-    def _align(self, text: str, b: np.ndarray) -> tuple | None:
-        a = np.frombuffer(self.encoder(text), "<u4").astype(np.int64)
-        content = text.encode()
-        ends_a, ends_b = self.first.ends(a, content), self.second.ends(b, content)
-        if ends_a is None or ends_b is None:
+    @staticmethod
+    def _joined(parts: list[tuple | None]) -> Alignment | None:
+        if not parts or None in parts:
             return None
+        n_a, n_b, n_groups, groups, links = zip(*parts)
+        return Alignment(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links))
+
+    def _align_words(self, each: list[str]) -> list[tuple[str, tuple | None]]:
+        """The parts of several words, from one run of both tokenizers over all of them."""
+        if not each:
+            return []
+        content = f" {' '.join(each)}"
+        a = np.frombuffer(self.encoder(content), "<u4").astype(np.int64)
+        b = np.array(self.pieces.encode(content[1:]), np.int64)
+        raw = content.encode()
+        ends_a, ends_b = self.first.ends(a, raw), self.second.ends(b, raw)
+        if ends_a is None or ends_b is None:  # some word has no tokens; look for it in both halves
+            half = len(each) // 2
+            return self._align_words(each[:half]) + self._align_words(each[half:]) if half else [(each[0], None)]
         index_a = dict(zip(ends_a.tolist(), range(1, len(a) + 1)))
         index_b = dict(zip(ends_b.tolist(), range(1, len(b) + 1)))
         common = sorted(index_a.keys() & index_b.keys())
         cuts_a, cuts_b = (np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (index_a, index_b))
         # Inside a slice, each stretch between two neighbouring ends of either side is what one pair shares.
         ends = np.union1d(ends_a, ends_b)
-        links = a[np.searchsorted(ends_a, ends)] * (1 << PAIR_BITS) + b[np.searchsorted(ends_b, ends)]
-        return a, b, cuts_a, cuts_b, links
+        links = ((a[np.searchsorted(ends_a, ends)] << PAIR_BITS) + b[np.searchsorted(ends_b, ends)]).tobytes()
+        groups = self._groups_text(a, b, cuts_a, cuts_b).split(";")
+        stops = np.cumsum([len(word.encode()) + 1 for word in each])
+        last = np.searchsorted(common, stops) + 1
+        counts = np.stack([cuts_a[last - 1], cuts_b[last - 1], last, (np.searchsorted(ends, stops) + 1) * 8], axis=1)
+        found, (_, _, group, link) = [], (0, 0, 0, 0)
+        for word, sizes, (_, _, g, k) in zip(each, np.diff(counts, axis=0, prepend=0).tolist(), counts.tolist()):
+            found.append((word, (*sizes[:3], ";".join(groups[group:g]), links[link:k])))
+            group, link = g, k
+        return found
 
-    def groups_text(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
-        """The groups as ``a1,a2|b1;a3|b2,b3``."""
+    def _groups_text(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
         sizes_a, sizes_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
         order = np.empty(len(a) + len(b), np.int64)
         last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         last_a[cuts_a - 1] = last_b[cuts_b - 1] = 1
         order[np.arange(len(a)) + np.repeat(cuts_b - sizes_b, sizes_a)] = 2 * a + last_a
         order[np.arange(len(b)) + np.repeat(cuts_a, sizes_b)] = 2 * b + last_b + 2 * len(self.first.pieces)
-        return "".join(map(self._shown.__getitem__, order.tolist()))[:-1]
+        return "".join(map(self.shown.__getitem__, order.tolist()))[:-1]
+
 
-    @property
-    def _shown(self) -> list[str]:
-        if "_both" not in self.__dict__:
-            self._both = self.first.shown + self.second.shown
-        return self._both
+def words(text: str) -> list[str]:
+    """The text cut at each space after a character that isn't white space."""
+    parts = text.split(" ")
+    if text[0] != " " and not any(pair in text for pair in BEFORE_SPACE):
+        return parts
+    joined = [parts[0]]
+    for part in parts[1:]:
+        if joined[-1] and not joined[-1][-1].isspace():
+            joined.append(part)
+        else:
+            run = [joined.pop(), part]
+            joined.append(" ".join(run))
+    return joined
 
 
 def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", text: str = "text", with_groups: bool = False) -> DataFrame:
@@ -145,9 +209,9 @@ def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", t
                         pairs.append(np.zeros(0, np.int64))
                         times.append(np.zeros(0, np.int64))
                         continue
-                    a, b, cuts_a, cuts_b, links = one
-                    groups = aligner.value.groups_text(a, b, cuts_a, cuts_b)
-                    out.append((chunk, len(a), len(b), len(cuts_a), len(links), hashlib.sha256(groups.encode()).hexdigest(), groups))
+                    links = np.frombuffer(one.links, np.int64)
+                    digest = hashlib.sha256(one.groups.encode()).hexdigest()
+                    out.append((chunk, one.n_a, one.n_b, one.n_groups, len(links), digest, one.groups))
                     different, repeats = np.unique(links, return_counts=True)
                     held += len(different)
                     pairs.append(different)
