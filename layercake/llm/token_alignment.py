@@ -36,6 +36,7 @@ WORDS_KNOWN = 300_000  # words that a worker remembers, about
 LONGEST_KNOWN = 64
 SPACE = "▁"  # how the second vocabulary writes a space
 INNER_SPACE = re.compile(f"[^{SPACE}]{SPACE}")
+AFTER_WORD = re.compile(r"(?<=\S) ")
 BEFORE_SPACE = [f"{chr(c)} " for c in range(0x3001) if chr(c).isspace()]
 
 
@@ -160,18 +161,12 @@ class Aligner:
 
 
 def words(text: str) -> list[str]:
-    """The text cut at each space after a character that isn't white space."""
-    parts = text.split(" ")
-    if text[0] != " " and not any(pair in text for pair in BEFORE_SPACE):
-        return parts
-    joined = [parts[0]]
-    for part in parts[1:]:
-        if joined[-1] and not joined[-1][-1].isspace():
-            joined.append(part)
-        else:
-            run = [joined.pop(), part]
-            joined.append(" ".join(run))
-    return joined
+    """The text cut at each space after a character that isn't white space, but for a space at the very end."""
+    plain = text[0] != " " and not any(pair in text for pair in BEFORE_SPACE)
+    parts = text.split(" ") if plain else AFTER_WORD.split(text)
+    if len(parts) > 1 and not parts[-1]:
+        parts[-2:] = [f"{parts[-2]} "]
+    return parts
 
 
 def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", text: str = "text", with_groups: bool = False) -> DataFrame:
