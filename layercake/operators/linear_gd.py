@@ -25,7 +25,7 @@ replica, from which each fit takes its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -192,66 +192,84 @@ def fit_descent(
         weights.cast("array<double>").alias("_weights"),
     )
     blocks = narrow.mapInArrow(_pack, BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-    sources = learns_from or {}
     try:
-        results = [
-            DescentFit(group=g, setting_index=i, setting=s, weights=np.zeros(widths[g]))
-            for i, (g, s) in enumerate(fits)
-        ]
-        active = {i for i, r in enumerate(results)}
-        max_steps = max((s.max_steps for _, s in fits), default=0)
-        for t in range(1, max_steps + 2):
-            live = [i for i in sorted(active) if t <= results[i].setting.max_steps + (1 if trace else 0)]
-            if not live:
-                break
-            learners: dict[int, list[int]] = {}
-            for i in live:
-                for g in sources.get(results[i].group, [results[i].group]):
-                    learners.setdefault(g, []).append(i)
-            state = {
-                g: (
-                    np.vstack([results[i].weights for i in ids]),
-                    np.array([results[i].setting.loss == "hinge" for i in ids]),
-                    np.array([(weight_at or {}).get(results[i].group, 0) for i in ids]),
-                )
-                for g, ids in learners.items()
-            }
-            sums: dict[int, np.ndarray] = {}
-            for g, totals in _reduce(blocks, state, trace).items():
-                for i, vec in zip(learners[g], totals):
-                    sums[i] = sums[i] + vec if i in sums else vec
-            for i in live:
-                r = results[i]
-                vec = sums.get(i)
-                if vec is None or not vec[0]:
-                    active.discard(i)
-                    continue
-                n, loss_sum, grad_sum = vec[0], vec[1], vec[2:]
-                r.rows = n
-                if trace and t > 1:
-                    r.trace[-1]["loss"] = float(loss_sum / n)
-                if t > r.setting.max_steps:
-                    active.discard(i)
-                    continue
-                a = 1.0 / np.sqrt(t)
-                new = _update(r.weights, grad_sum / n, a, r.setting)
-                change = float(np.linalg.norm(new - r.weights))
-                stop = (
-                    r.setting.tolerance is not None
-                    and t >= 2
-                    and change < r.setting.tolerance * max(float(np.linalg.norm(new)), 1.0)
-                )
-                r.weights = new
-                r.steps = t
-                if trace:
-                    r.trace.append({"step": t, "change": change, "would_stop": bool(stop)})
-                elif stop:
-                    active.discard(i)
-        return [r for r in results if r.steps > 0 or keep_empty]
+        return descend(lambda state: _reduce(blocks, state, trace), fits, widths, trace, keep_empty, learns_from, weight_at)
     finally:
         blocks.unpersist()
 
 
+def descend(
+    totals_of: Callable[[dict], dict[int, np.ndarray]],
+    fits: list[tuple[int, DescentSetting]],
+    widths: dict[int, int],
+    trace: bool = False,
+    keep_empty: bool = False,
+    learns_from: dict[int, list[int]] | None = None,
+    weight_at: dict[int, int] | None = None,
+) -> list[DescentFit]:
+    """The steps of :func:`fit_descent`, over sums from any kind of stored rows.
+
+    ``totals_of(state)`` makes one pass. ``state`` maps a group to the weights of the fits that learn from it
+    (fits x width), their hinge flags and the positions of their row weights; the pass returns per group, for
+    each fit, the sum of row weights, the loss and the gradient.
+    """
+    sources = learns_from or {}
+    results = [
+        DescentFit(group=g, setting_index=i, setting=s, weights=np.zeros(widths[g]))
+        for i, (g, s) in enumerate(fits)
+    ]
+    active = {i for i, r in enumerate(results)}
+    max_steps = max((s.max_steps for _, s in fits), default=0)
+    for t in range(1, max_steps + 2):
+        live = [i for i in sorted(active) if t <= results[i].setting.max_steps + (1 if trace else 0)]
+        if not live:
+            break
+        learners: dict[int, list[int]] = {}
+        for i in live:
+            for g in sources.get(results[i].group, [results[i].group]):
+                learners.setdefault(g, []).append(i)
+        state = {
+            g: (
+                np.vstack([results[i].weights for i in ids]),
+                np.array([results[i].setting.loss == "hinge" for i in ids]),
+                np.array([(weight_at or {}).get(results[i].group, 0) for i in ids]),
+            )
+            for g, ids in learners.items()
+        }
+        sums: dict[int, np.ndarray] = {}
+        for g, totals in totals_of(state).items():
+            for i, vec in zip(learners[g], totals):
+                sums[i] = sums[i] + vec if i in sums else vec
+        for i in live:
+            r = results[i]
+            vec = sums.get(i)
+            if vec is None or not vec[0]:
+                active.discard(i)
+                continue
+            n, loss_sum, grad_sum = vec[0], vec[1], vec[2:]
+            r.rows = n
+            if trace and t > 1:
+                r.trace[-1]["loss"] = float(loss_sum / n)
+            if t > r.setting.max_steps:
+                active.discard(i)
+                continue
+            a = 1.0 / np.sqrt(t)
+            new = _update(r.weights, grad_sum / n, a, r.setting)
+            change = float(np.linalg.norm(new - r.weights))
+            stop = (
+                r.setting.tolerance is not None
+                and t >= 2
+                and change < r.setting.tolerance * max(float(np.linalg.norm(new)), 1.0)
+            )
+            r.weights = new
+            r.steps = t
+            if trace:
+                r.trace.append({"step": t, "change": change, "would_stop": bool(stop)})
+            elif stop:
+                active.discard(i)
+    return [r for r in results if r.steps > 0 or keep_empty]
+
+
 FIT_SCHEMA = T.StructType(
     [
         T.StructField("group", T.LongType()),

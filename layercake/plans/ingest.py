@@ -25,6 +25,7 @@ SPARSE_COLUMNS = ["line_id", "dataset_id", "line_no", "split", "label", "feature
 
 
 def _write_parsed(spark: SparkSession, parsed: DataFrame, out_dir: str, columns: list[str]) -> DataFrame:
+    parsed = stores.saved(spark, parsed, "parsed_lines")  # lines are parsed once for both tables
     good = parsed.filter(F.col("reason").isNull()).select(*columns)
     bad = parsed.filter(F.col("reason").isNotNull()).select("line_id", "dataset_id", "file_path", "line_no", "reason", "line")
     good.write.partitionBy("dataset_id", "split").parquet(f"{out_dir}/points")
@@ -155,14 +156,14 @@ def export_dense_text(spark: SparkSession, points: DataFrame, out_root: str) ->
     """
     usable = points.filter(F.col("features").isNotNull() & ~has_nan("features"))
     lines = usable.select("row_id", "dataset_id", "split", tp.dense_line(F.col("label"), F.col("features")).alias("line"))
+    stores.publish_version(spark, out_root, lambda path: write_lines(lines, "row_id", path))
+    return lines
 
-    def write(path: str) -> None:
-        lines.orderBy("dataset_id", "split", "row_id").select("dataset_id", "split", "line").write.partitionBy(
-            "dataset_id", "split"
-        ).text(path)
 
-    stores.publish_version(spark, out_root, write)
-    return lines
+def write_lines(lines: DataFrame, order: str, path: str) -> None:
+    """Text files of ``line`` per dataset_id and split, in this order within each."""
+    ordered = lines.orderBy("dataset_id", "split", order).select("dataset_id", "split", "line")
+    ordered.write.partitionBy("dataset_id", "split").text(path)
 
 
 def export_folder(spark: SparkSession, root: str) -> str:
@@ -181,11 +182,11 @@ def write_dense_points(spark: SparkSession, root: str, out_root: str | None = No
     return export_dense_text(spark, points, out)
 
 
-def read_point_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed points from a folder of dense text files, laid out as ``export_dense_text`` writes them.
+def placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files by data set and split, as ``write_lines`` writes them, with their ``position``.
 
     A line's place follows from its file, its block of the file and its place in the block, so that no task
-    needs a whole file or data set.  A token that is no number is an error.
+    needs a whole file or data set.
     """
     folder = stores.current_version(spark, path) or path
     text = spark.read.option("basePath", folder).option("lineSep", "\n").text(folder)
@@ -206,13 +207,60 @@ def read_point_files(spark: SparkSession, path: str) -> DataFrame:
     )
     placed = lines.withColumn("place", F.row_number().over(Window.partitionBy(*blocks).orderBy("at")) - 1)
     same_block = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in blocks]
+    return placed.join(starts, same_block, "inner").select(
+        "dataset_id", "split", (F.col("start") + F.col("place")).cast("bigint").alias("position"), "text"
+    )
+
+
+def read_point_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed points from a folder of dense text files; a token that is no number is an error."""
     number = F.transform(tp.tokens(F.col("text")), tp.number)
-    return placed.join(starts, same_block, "inner").withColumn("numbers", number).select(
-        "dataset_id", "split", (F.col("start") + F.col("place")).cast("bigint").alias("position"),
+    return placed_lines(spark, path).withColumn("numbers", number).select(
+        "dataset_id", "split", "position",
         F.col("numbers")[0].alias("label"), F.slice("numbers", 2, F.size("numbers")).alias("features"),
     )
 
 
+def read_sparse_files(spark: SparkSession, path: str) -> DataFrame:
+    """Sparse points from a folder of ``label i:v ...`` or dense ``label v v ...`` lines.
+
+    ``indices`` counts from 0 and ascends; ``values`` are never 0.  A token that is no number, an index below 1
+    and indices out of order are errors.
+    """
+    lines = placed_lines(spark, path).withColumn("tokens", tp.tokens(F.col("text")))
+    lines = lines.withColumn("rest", F.slice("tokens", 2, F.size("tokens")))
+    listed = F.transform("rest", lambda t: F.struct(tp.index(F.split_part(t, F.lit(":"), F.lit(1))).alias("i"),
+                                                    tp.number(F.split_part(t, F.lit(":"), F.lit(2))).alias("v")))
+    dense = F.transform("rest", lambda t, i: F.struct(i.alias("i"), tp.number(t).alias("v")))
+    pairs = F.when(F.contains("text", F.lit(":")), listed).otherwise(dense)
+    rows = lines.withColumn("pairs", pairs).withColumn("all", F.col("pairs.i"))
+    error = F.raise_error(F.concat(F.lit("indices that don't ascend in a point file: '"), "text", F.lit("'")))
+    kept = F.when(tp.ascending("all"), F.filter("pairs", lambda p: p["v"] != 0)).otherwise(error.cast(rows.schema["pairs"].dataType))
+    return rows.withColumn("pairs", kept).select(
+        "dataset_id", "split", "position", tp.number(F.col("tokens")[0]).alias("label"),
+        F.col("pairs.i").alias("indices"), F.col("pairs.v").alias("values"),
+    )
+
+
+def convert_to_sparse_files(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Sparse points read back from text files by path; without a path, from files written of the landed dense lines."""
+    if path is None:
+        path = stores.fresh_dir(spark, "sparse_files")
+        points = read_dense_points(spark, root)
+        lines = points.select("dataset_id", "split", "line_id", tp.sparse_line(F.col("label"), F.col("features")).alias("line"))
+        write_lines(lines, "line_id", path)
+    return read_sparse_files(spark, path)
+
+
+CONVERT_TO_SPARSE_FILES_SQL = f"""
+WITH points AS ({READ_DENSE_POINTS_SQL}),
+listed AS (SELECT *, list_filter(range(len(features)), lambda i: features[i + 1] <> 0) AS places FROM points)
+SELECT dataset_id, split, (row_number() OVER (PARTITION BY dataset_id, split ORDER BY line_id) - 1)::BIGINT AS position,
+       label, places::INTEGER[] AS indices, list_transform(places, lambda i: features[i + 1]) AS values
+FROM listed
+"""
+
+
 def reload_point_files(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Points read back from text files by path; without a path, from a new export of the stored points."""
     if path is None:

@@ -74,54 +74,58 @@ def parse_dense(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def parse_sparse(lines: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Parse sparse ``label index:value`` lines into dense arrays of the declared width.
+def parse_sparse_pairs(lines: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Parse sparse ``label index:value`` lines and keep them sparse, whatever the width.
 
-    Indices must be integers from 1 to the width and strictly ascending; the
-    features array holds each value at index-1 and 0.0 elsewhere.
+    Indices must be integers from 1 to the width and strictly ascending.  ``indices`` counts from 0, and
+    ``values`` are the listed ones; other features are 0.  ``reason`` is null for a good line.
     """
     sets = datasets.select("dataset_id", "num_features")
     base = distinct_lines(lines).join(sets, "dataset_id", "left").withColumn("_text", cleaned(F.col("line")))
     base = base.filter(F.col("_text") != "").withColumn("_tok", tokens(F.col("_text")))
-    pairs = F.slice("_tok", 2, F.size("_tok"))
-    base = base.withColumn("_pairs", pairs)
-    idx = F.transform("_pairs", lambda p: F.split(p, ":")[0].try_cast("int"))
-    base = base.withColumn("_idx", idx)
-    label_ok = F.col("_tok")[0].rlike(DECIMAL_PATTERN)
-    tokens_ok = F.forall("_pairs", lambda p: p.rlike(SPARSE_TOKEN_PATTERN))
+    base = base.withColumn("_pairs", F.slice("_tok", 2, F.size("_tok")))
+    base = base.withColumn("_idx", F.transform("_pairs", lambda p: F.split(p, ":")[0].try_cast("int")))
     in_range = F.forall("_idx", lambda i: i.isNotNull() & (i >= 1) & (i <= F.col("num_features")))
-    ascending = F.forall(
-        F.sequence(F.lit(1), F.greatest(F.size("_idx") - 1, F.lit(1))),
-        lambda k: (F.size("_idx") < 2) | (F.get(F.col("_idx"), k) > F.get(F.col("_idx"), k - 1)),
-    )
     reason = (
         F.when(F.col("num_features").isNull(), F.lit("unknown_dataset"))
         .when(split_of(F.col("file_path")).isNull(), F.lit("unknown_split"))
-        .when(~label_ok, F.lit("bad_label"))
-        .when(~tokens_ok, F.lit("bad_token"))
+        .when(~F.col("_tok")[0].rlike(DECIMAL_PATTERN), F.lit("bad_label"))
+        .when(~F.forall("_pairs", lambda p: p.rlike(SPARSE_TOKEN_PATTERN)), F.lit("bad_token"))
         .when(~in_range, F.lit("index_out_of_range"))
-        .when(~ascending, F.lit("index_not_ascending"))
+        .when(~ascending("_idx"), F.lit("index_not_ascending"))
     )
-    dense = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.col("num_features"), F.lit(1))),
-        lambda j: F.when(
-            F.array_position("_idx", j) > 0,
-            F.split(F.get(F.col("_pairs"), (F.array_position("_idx", j) - 1).cast("int")), ":")[1].try_cast("double"),
-        ).otherwise(F.lit(0.0)),
-    )
-    return base.select(
+    values = F.transform("_pairs", lambda p: F.split(p, ":")[1].try_cast("double"))
+    return base.withColumn("reason", reason).select(
         "line_id",
         "dataset_id",
         "file_path",
         "line_no",
         split_of(F.col("file_path")).alias("split"),
-        F.when(reason.isNull(), F.col("_tok")[0].try_cast("double")).alias("label"),
-        F.when(reason.isNull(), dense).alias("features"),
-        reason.alias("reason"),
+        "num_features",
+        F.when(F.col("reason").isNull(), F.col("_tok")[0].try_cast("double")).alias("label"),
+        F.when(F.col("reason").isNull(), F.transform("_idx", lambda i: i - 1)).alias("indices"),
+        F.when(F.col("reason").isNull(), values).alias("values"),
+        "reason",
         "line",
     )
 
 
+def ascending(indices: str) -> Column:
+    """Whether each index is greater than the one before it."""
+    later = F.sequence(F.lit(1), F.greatest(F.size(indices) - 1, F.lit(1)))
+    return F.forall(later, lambda k: (F.size(indices) < 2) | (F.get(F.col(indices), k) > F.get(F.col(indices), k - 1)))
+
+
+def parse_sparse(lines: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The lines of :func:`parse_sparse_pairs` with dense ``features`` of the declared width."""
+    at = F.transform(F.sequence(F.lit(0), F.greatest(F.col("num_features") - 1, F.lit(0))), lambda j: F.array_position("indices", j))
+    dense = F.transform(at, lambda k: F.when(k > 0, F.get("values", (k - 1).cast("int"))).otherwise(F.lit(0.0)))
+    return parse_sparse_pairs(lines, datasets).select(
+        "line_id", "dataset_id", "file_path", "line_no", "split", "label",
+        F.when(F.col("reason").isNull(), dense).alias("features"), "reason", "line",
+    )
+
+
 def format_double(c: Column) -> Column:
     """Text of a double that parses back to exactly the same value (Java's shortest round-trip form)."""
     return c.cast("string")
@@ -130,3 +134,16 @@ def format_double(c: Column) -> Column:
 def dense_line(label: Column, features: Column) -> Column:
     """``label f1 f2 ...`` with single spaces and no trailing space."""
     return F.array_join(F.concat(F.array(format_double(label)), F.transform(features, format_double)), " ")
+
+
+def sparse_line(label: Column, features: Column) -> Column:
+    """``label i:v ...`` with indices from 1; features that are 0 are left out."""
+    listed = F.filter(F.transform(features, lambda v, i: F.struct(i.alias("i"), v.alias("v"))), lambda p: p["v"] != 0)
+    pairs = F.transform(listed, lambda p: F.concat((p["i"] + 1).cast("string"), F.lit(":"), format_double(p["v"])))
+    return F.array_join(F.concat(F.array(format_double(label)), pairs), " ")
+
+
+def index(token: Column) -> Column:
+    """The feature position, from 0, that an index from 1 names; anything else fails the job."""
+    error = F.raise_error(F.concat(F.lit("not an index from 1 in a point file: '"), token, F.lit("'"))).cast("int")
+    return F.when(token.rlike("^[0-9]+$") & (token.try_cast("int") >= 1), token.try_cast("int") - 1).otherwise(error)
