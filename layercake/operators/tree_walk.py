@@ -166,6 +166,10 @@ def _walk(points: DataFrame, nodes: DataFrame, owners: DataFrame, datasets: Data
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
+    bare = [(m, g) for m, g in owner.items() if m not in {model_id for model_id, _ in sizes}]
+    if bare and not by_tree:  # a model without nodes predicts nothing, but its points keep their rows
+        lost = narrow.join(spark.createDataFrame(bare, "model_id bigint, dataset_id bigint"), "dataset_id")
+        out = out.unionByName(lost.select("model_id", "row_id", *[F.lit(None).cast(f.split()[1]).alias(n) for n, f in list(zip(names, schema.split(", ")))[2:]]))
     return out
 
 
@@ -227,6 +231,73 @@ def vote_shares(points: DataFrame, nodes: DataFrame, owners: DataFrame, datasets
     return _walk(points, nodes, owners, datasets, result, "model_id bigint, row_id bigint, value double")
 
 
+def leaf_shares(points: DataFrame, nodes: DataFrame, owners: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The class shares of each leaf: (model_id, tree_id, leaf_id, shares), one share per class of the model.
+
+    They are those of the labelled training points in ``points`` that reach the leaf. A leaf that none reaches
+    gives all to its stored class; it is left out if that isn't a class. ``owners`` has ``num_classes``.
+    """
+    leaf = ["model_id", "tree_id", "leaf_id"]
+    classes = owners.select("model_id", "num_classes")
+    reached = tree_leaves(points, nodes, owners, datasets).where("leaf_id is not null").select(*leaf, "row_id")
+    known = points.select("row_id", "label").where("label = floor(label) and label >= 0")
+    counts = reached.join(known, "row_id").join(classes, "model_id").where("label < num_classes").groupBy(*leaf).agg(
+        F.count("*").alias("n"), *[F.count_if(F.col("label") == c).alias(f"c{c}") for c in range(most_classes(owners))]
+    )
+    stored = nodes.where("feature is null").dropDuplicates(["model_id", "tree_id", "node_id"]).join(classes, "model_id").select(
+        "model_id", "tree_id", F.col("node_id").alias("leaf_id"), "prediction", "num_classes"
+    )
+    every = F.array(*[F.col(c) for c in counts.columns if c.startswith("c")])
+    own = F.transform(F.sequence(F.lit(0), F.col("num_classes") - 1), lambda c: (F.col("prediction") == c).cast("double"))
+    shares = F.when(F.col("n") > 0, F.transform(F.slice(every, 1, F.col("num_classes")), lambda c: c / F.col("n"))).otherwise(own)
+    joined = stored.join(counts, leaf, "left").withColumn("shares", shares)
+    return joined.where(F.exists("shares", lambda s: s > 0)).select(*leaf, "shares")
+
+
+def most_classes(owners: DataFrame) -> int:
+    return owners.agg(F.max("num_classes")).first()[0] or 1
+
+
+def tree_probabilities(points: DataFrame, nodes: DataFrame, owners: DataFrame, datasets: DataFrame, shares: DataFrame) -> DataFrame:
+    """Mean class shares of the leaves that each point reaches, and the class with the greatest one.
+
+    Trees in which a point reaches no leaf of ``shares`` don't count; without any, both columns are null.
+    Classes within 1e-9 of the greatest probability tie, and the smallest wins.
+    """
+    spark, most = points.sparkSession, most_classes(owners)
+    table = shares.toArrow()  # as long as the node table, whose models the tasks hold anyway
+    model, tree, leaf = (table[c].to_numpy().astype(np.int64) for c in ("model_id", "tree_id", "leaf_id"))
+    lists = table["shares"].combine_chunks()
+    share = np.zeros((len(model) + 1, most))  # the last row is for leaves that don't count
+    length = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    share[np.repeat(np.arange(len(model)), length), np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)] = lists.flatten().to_numpy()
+    key = (tree << 32) + leaf
+    order = np.lexsort((key, model))
+    held = {int(model[order[a]]): (key[order[a:b]], order[a:b]) for a, b in _runs(model[order])}
+    sent = spark.sparkContext.broadcast((held, share))
+
+    def result(model: PackedTrees, leaves: np.ndarray) -> list[np.ndarray]:
+        held, share = sent.value
+        if model.model_id not in held:
+            return [np.full(len(leaves), np.nan)] * (most + 1)
+        keys, rows = held[model.model_id]
+        wanted = (model.tree_ids[None, :] << 32) + model.node_id[leaves]
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        at = np.where((leaves != NOWHERE) & (keys[at] == wanted), rows[at], len(share) - 1)
+        count = (at < len(share) - 1).sum(axis=1)
+        total = np.zeros((len(leaves), most))
+        for column in at.T:
+            total += share[column]
+        mean = np.where(count[:, None] > 0, total / np.maximum(count, 1)[:, None], np.nan)
+        best = np.where(count > 0, (mean >= mean.max(axis=1, keepdims=True) - 1e-9).argmax(axis=1), np.nan)
+        return [*mean.T, best]
+
+    schema = "model_id bigint, row_id bigint, " + "".join(f"p{c} double, " for c in range(most)) + "prediction double"
+    found = _walk(points, nodes, owners, datasets, result, schema).join(F.broadcast(owners.select("model_id", "num_classes")), "model_id")
+    every = F.slice(F.array(*[f"p{c}" for c in range(most)]), F.lit(1), F.col("num_classes"))
+    return found.select("model_id", "row_id", F.when(F.col("prediction").isNotNull(), every).alias("probabilities"), "prediction")
+
+
 def tree_shapes(nodes: DataFrame) -> DataFrame:
     """Per tree: ``nodes``, ``splits``, ``leaves``, ``depth`` (most edges from node 0 to a leaf) and ``weight``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from layercake.functions.vectors import sign_class, stable_sigmoid
 from layercake.operators import model_store as ms
 from layercake.operators import tree_walk
+from layercake.sources import stores
 from layercake.sources.tables import Tables
 
 # Margins of stored logistic and SVM models for every point of their data sets (null when unusable).
@@ -191,6 +192,18 @@ def score_tree_ensemble(spark: SparkSession, root: str) -> DataFrame:
     return tree_walk.tree_votes(t.points, t.tree_nodes, models, t.datasets)
 
 
+def forest_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Class probabilities of stored forests and decision trees, from the training points in each leaf.
+
+    The class shares of all leaves are saved next to the trees' nodes before any point is scored.
+    """
+    t = Tables(spark, root)
+    models = t.models.where(F.col("family").isin("random_forest", "decision_tree")).select("model_id", "dataset_id", "num_classes")
+    nodes = t.tree_nodes.join(models.select("model_id"), "model_id", "left_semi")
+    shares = stores.saved(spark, tree_walk.leaf_shares(t.points.where("split = 'train'"), nodes, models, t.datasets), "leaf_shares")
+    return tree_walk.tree_probabilities(t.points, nodes, models, t.datasets, shares)
+
+
 def score_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Boosted-tree margins (weighted sum of leaf values) and classes (1 when the margin is positive)."""
     t = Tables(spark, root)

@@ -36,9 +36,7 @@ def stored_model_predictions(spark: SparkSession, root: str) -> DataFrame:
     scored = reduce(DataFrame.unionByName, [job(spark, root).select("model_id", "row_id", "prediction") for job in jobs])
     by_tree = F.col("family").isin("random_forest", "decision_tree", "boosted_trees")
     by_weights = F.col("family").isin("logistic", "svm", "multinomial", "naive_bayes")
-    lost = t.models.where(~by_tree & ~by_weights).unionByName(
-        t.models.where(by_tree).join(t.tree_nodes, "model_id", "left_anti")
-    ).unionByName(t.models.where(by_weights).join(t.model_weights, "model_id", "left_anti"))
+    lost = t.models.where(~by_tree & ~by_weights).unionByName(t.models.where(by_weights).join(t.model_weights, "model_id", "left_anti"))
     unscored = t.points.join(lost.select("model_id", "dataset_id"), "dataset_id", "inner")
     return scored.unionByName(unscored.select("model_id", "row_id", F.lit(None).cast("double").alias("prediction")))
 

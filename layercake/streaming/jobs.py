@@ -12,6 +12,8 @@ folder and writes to a sink whose output survives restarts:
 * ``streaming_hourly_error``      -- hourly error windows with a six-hour
   watermark on scored_at, applied row by row in arrival order, with the
   window and per-prediction state kept in checkpointed tables.
+* ``streaming_label_feedback``    -- stream-stream join of predictions with
+  labels that arrive up to a week later, state bounded by watermarks.
 
 The job functions run the stream until everything available is processed
 (``availableNow``) and return the sink's table.  Stream and checkpoint
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from layercake.functions.outcomes import binary_outcome, ratio
 from layercake.functions.vectors import dot, sign_class, usable_features
 from layercake.operators import model_store as ms
+from layercake.operators.current import current_predictions
 from layercake.operators.ordinal import with_max_before
 from layercake.plans.ingest import DENSE_COLUMNS
 from layercake.session import job_dir
@@ -329,3 +332,41 @@ SELECT model_id, ws AS window_start, count(*)::BIGINT AS rows,
        (count(*) FILTER (WHERE prediction <> label)) / count(*) AS error
 FROM cur WHERE prediction IS NOT NULL GROUP BY model_id, ws
 """
+
+
+# ---------------------------------------------------------------- label feedback
+
+
+def match_labels(predictions: DataFrame, points: DataFrame, wait_hours: int) -> DataFrame:
+    """Each delivered prediction with its point's label, if that arrives at the same time or up to ``wait_hours`` later.
+
+    Both inputs are streams in the order of their times. The bound on the time between them tells Spark when a
+    row can find no more partners, and its state is released.
+    """
+    sent = predictions.select("prediction_id", "model_id", F.col("row_id").alias("of_row"), "prediction", "arrived_at")
+    known = points.select("row_id", "label", F.col("ingested_at").alias("label_at"))
+    in_time = F.expr(f"of_row = row_id AND label_at >= arrived_at AND label_at <= arrived_at + INTERVAL {int(wait_hours)} HOURS")
+    joined = sent.withWatermark("arrived_at", "0 seconds").join(known.withWatermark("label_at", "0 seconds"), in_time)
+    return joined.select("prediction_id", "model_id", "row_id", "prediction", "arrived_at", "label", "label_at")
+
+
+def streaming_label_feedback(
+    spark: SparkSession, root: str, wait_hours: int = 7 * 24, state_dir: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Predictions matched with the labels that arrive later, one row per prediction: its last delivery before the label.
+
+    Matches are appended to a table as they are found; a restart goes on from the checkpoint.
+    """
+    base = state_dir or _state_dir(spark, f"label_feedback_{int(wait_hours)}", root)
+    predictions, points = (stream_table(spark, root, name, files_per_trigger) for name in ("predictions", "points"))
+    writer = match_labels(predictions, points, wait_hours).writeStream.format("parquet").option("path", f"{base}/out")
+    _run(writer.option("checkpointLocation", f"{base}/checkpoint").outputMode("append").trigger(availableNow=True).start())
+    return current_predictions(spark.read.parquet(f"{base}/out"))
+
+
+STREAMING_LABEL_FEEDBACK_SQL = """
+SELECT l.prediction_id, l.model_id, l.row_id, l.prediction, l.arrived_at, p.label, p.ingested_at AS label_at
+FROM predictions l JOIN points p ON p.row_id = l.row_id
+ AND p.ingested_at >= l.arrived_at AND p.ingested_at <= l.arrived_at + INTERVAL 168 HOUR
+QUALIFY row_number() OVER (PARTITION BY l.prediction_id ORDER BY l.arrived_at DESC) = 1
+"""

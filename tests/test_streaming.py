@@ -61,3 +61,13 @@ def test_hourly_error_stream(spark, odd_root, tmp_path, chunks):
     _land_in_chunks(spark, odd_root, "predictions", "arrived_at", chunks, landing)
     got = jobs.streaming_hourly_error(spark, landing, state_dir=str(tmp_path / "s"), files_per_trigger=1)
     assert_same_rows(got, odd_root, jobs.STREAMING_HOURLY_ERROR_SQL)
+
+
+@pytest.mark.parametrize("chunks", [(1, 1), (4, 2), (2, 5)])
+def test_label_feedback_stream(spark, odd_root, tmp_path, chunks):
+    landing = str(tmp_path / "landing")
+    _land_in_chunks(spark, odd_root, "predictions", "arrived_at", chunks[0], landing)
+    _land_in_chunks(spark, odd_root, "points", "ingested_at", chunks[1], landing)
+    for _ in range(2):  # a second run finds nothing new
+        got = jobs.streaming_label_feedback(spark, landing, state_dir=str(tmp_path / "s"), files_per_trigger=1)
+        assert_same_rows(got, odd_root, jobs.STREAMING_LABEL_FEEDBACK_SQL)
