@@ -12,8 +12,10 @@ fitted and stored trees share one scorer (one vote per tree).
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -24,6 +26,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layercake.session import job_dir
 from layercake.sources import stores
 
 DEFAULT_PARALLELISM = 8
@@ -38,7 +41,12 @@ class GroupedInput:
         # One file for each small group, several for a large one: a fit starts a task for every file.
         rows.hint("rebalance", group_col).write.partitionBy(group_col).parquet(self.path)
         self.reader = spark.read.parquet(self.path)
-        self.groups = sorted(r[0] for r in self.reader.select(group_col).distinct().collect())
+
+        # What a group's rows are, whatever their order and files: a model of the same rows needs no second fit.
+        of_row = F.xxhash64(*[c for c in self.reader.columns if c != group_col]).cast("decimal(38,0)")
+        states = self.reader.groupBy(group_col).agg(F.count("*"), F.sum(of_row))
+        self.states = {r[0]: f"{r[1]}-{r[2]}" for r in states.collect()}
+        self.groups = sorted(self.states)
 
     def drop(self) -> None:
         stores.remove_own(self.spark, self.path)
@@ -107,12 +115,26 @@ def multinomial(reg_type: str, reg_param: float, max_iter: int = 100, tol: float
     )
 
 
-def save_node_table(spark: SparkSession, model, out_path: str, name: str) -> None:
-    """Write a fitted model's node table to ``out_path``; the saved model files are removed afterwards."""
-    saved = stores.fresh_dir(spark, "fitted-models", name)
-    model.write().save(saved)
-    _nodes_of(spark, saved).write.parquet(out_path)
-    stores.remove_own(spark, saved)
+def saved_nodes(spark: SparkSession, estimator: Estimator, train: DataFrame, state: str) -> str:
+    """The folder with the node table of ``estimator`` fitted on ``train``, whose rows are known as ``state``.
+
+    A model that an earlier run has saved is used again, so a stopped sweep goes on where it stopped, and
+    stacks share their base models.
+    """
+    settings = sorted((param.name, str(value)) for param, value in estimator.extractParamMap().items())
+    named = f"{type(estimator).__name__}|{settings}|{train.schema['label'].metadata}|{state}"
+    folder = job_dir(spark, "tree-models", f"model=m{hashlib.sha1(named.encode()).hexdigest()}")
+    done = stores.completed_children(spark, folder)
+    if done:
+        return done[0]
+    # The model stays in the JVM. Its Python form would wrap every tree, which takes longer than the fit.
+    model = estimator._fit_java(train)
+    files = stores.fresh_dir(spark, "fitted-models")
+    model.write().save(files)
+    path = f"{folder}/run={stores.run_stamp()}"
+    _nodes_of(spark, files).write.parquet(path)
+    stores.remove_own(spark, files)
+    return path
 
 
 def node_table(spark: SparkSession, model, name: str) -> DataFrame:
