@@ -2,8 +2,8 @@
 
 A spaced seed is a fixed mask over a few words in a row: it hashes some positions and ignores the others, so
 a changed word at an ignored position does no harm. Items and documents are hashed under the same masks.
-Where a hash meets, the two texts are compared word by word along that alignment, and the stretch with the
-best balance of equal and changed words decides.
+Where a hash meets, the two texts are compared word by word along that alignment, and the longest stretch with
+enough equal words decides. Items too short for a mask are looked up whole.
 
 The benchmark is hashed in blocks of bounded size, each of which goes to every task; documents are read
 once per block and never shuffled.
@@ -19,19 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.llm.shared import free_name
-from layercake.llm.words import best_stretch, window_hashes, word_hashes
+from layercake.llm.words import longest_stretch, window_hashes, word_hashes
 from layercake.sources.tables import read_table
 
 #: Positions that each mask hashes, within eight words.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 3, 5, 7), (0, 1, 4, 5, 7))
-SHORTEST_ITEM = 8  # words; shorter items say too little to be recognised
+SHORTEST_CHANGED = 8  # words; shorter items must occur exactly
 ENOUGH_WORDS = 13  # length of an overlap that counts, or four fifths of a shorter item
 SIMILARITY = 0.8
 BLOCK_WORDS = 1_000_000  # benchmark words sent to the tasks at once, about
 FILTER_BITS = 22
 PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 SPACED = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
-FOUND = "array<struct<item_id:{},start:long,length:long,matches:long,item_start:long>>"
+FOUND = "array<struct<item_id:string,start:long,length:long,matches:long,item_start:long>>"
 
 
 def plain_words(text: str | None) -> np.ndarray:
@@ -47,17 +47,20 @@ def seeds(words: np.ndarray) -> list[np.ndarray]:
 class ItemIndex:
     """Spaced seeds of a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[object, str]], similarity: float, enough: int):
+    def __init__(self, items: list[tuple[object, str, str]], similarity: float, enough: int):
         self.similarity, self.enough = similarity, enough
         self.ids, self.words = [], []
+        self.short: dict[int, dict[int, int]] = {}  # by number of words: hash of the whole item, and the item
         known = set()
-        for item_id, text in sorted(items, key=lambda item: (item[0] is None, item[0])):
+        for _, text, item_id in sorted(items, key=lambda item: (item[0] is None, item[0])):
             words = plain_words(text)
-            if len(words) >= SHORTEST_ITEM and words.tobytes() not in known:  # equal items go by the first id
+            if len(words) and words.tobytes() not in known:  # equal items go by the first id
                 known.add(words.tobytes())
+                if len(words) < SHORTEST_CHANGED:
+                    self.short.setdefault(len(words), {})[int(window_hashes(words, len(words))[0])] = len(self.ids)
                 self.ids.append(item_id)
                 self.words.append(words)
-        found = [(s, k, at) for k, words in enumerate(self.words) for own in seeds(words) for at, s in enumerate(own.tolist())]
+        found = [(s, k, at) for k, words in enumerate(self.words) if len(words) >= SHORTEST_CHANGED for own in seeds(words) for at, s in enumerate(own.tolist())]
         order = sorted(range(len(found)), key=lambda i: found[i][0])
         self.seeds = np.array([found[i][0] for i in order], np.uint64)
         self.places = np.array([found[i][1:] for i in order], np.int64).reshape(-1, 2)
@@ -73,11 +76,15 @@ class ItemIndex:
                 low, high = np.searchsorted(self.seeds, own[at], "left"), np.searchsorted(self.seeds, own[at], "right")
                 aligned.update((item, at - place) for item, place in self.places[low:high].tolist())
         best: dict[int, tuple] = {}
+        for length, items in self.short.items():
+            whole, first = np.unique(window_hashes(words, length), return_index=True)
+            for k in np.flatnonzero(np.isin(whole, np.fromiter(items, np.uint64, len(items)))).tolist():
+                best[items[int(whole[k])]] = (length, -int(first[k]), length, 0)
         for item, shift in aligned:
             other = self.words[item]
             begin, end = max(0, -shift), min(len(other), len(words) - shift)
             equal = other[begin:end] == words[begin + shift : end + shift]
-            first, last = best_stretch(equal, self.similarity)
+            first, last = longest_stretch(equal, self.similarity)
             if last - first >= min(self.enough, self.similarity * len(other)):
                 matches = int(equal[first:last].sum())
                 found = (matches, -(begin + shift + first), last - first, begin + first)
@@ -95,18 +102,16 @@ def _blocks(benchmark: DataFrame, key: str, text: str, block_words: int) -> list
 
 
 def _overlap_column(spark: SparkSession, items: DataFrame, similarity: float, enough: int) -> Callable:
-    index = ItemIndex([tuple(r) for r in items.collect()], similarity, enough)  # one block, of bounded size
+    index = ItemIndex([tuple(r) for r in items.withColumn("as_text", F.col("key").cast("string")).collect()], similarity, enough)  # one block, of bounded size
     shared = spark.sparkContext.broadcast(index)
-    kind = items.schema["key"].dataType.simpleString()
 
     def overlaps(texts: pa.Array) -> pa.Array:
         names = ("item_id", "start", "length", "matches", "item_start")
         return pa.array([[dict(zip(names, o)) for o in shared.value.overlaps(t.as_py())] for t in texts], returned)
 
-    returned = pa.list_(pa.struct([("item_id", {"int": pa.int32(), "bigint": pa.int64()}.get(kind, pa.string())),
-                                   *((n, pa.int64()) for n in ("start", "length", "matches", "item_start"))]))
+    returned = pa.list_(pa.struct([("item_id", pa.string()), *((n, pa.int64()) for n in ("start", "length", "matches", "item_start"))]))
     overlaps.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(overlaps, FOUND.format(kind)).asNondeterministic()
+    return F.arrow_udf(overlaps, FOUND).asNondeterministic()
 
 
 def benchmark_overlaps(
@@ -124,7 +129,8 @@ def benchmark_overlaps(
 
     An overlap counts from ``enough`` words on, or four fifths of a shorter item, with at least the given
     share of equal words. Positions count words without case and punctuation. Equal items go by their
-    smallest id. Null, empty and very short texts on either side overlap with nothing. Repeated documents
+    smallest id. Items of fewer than eight words count where they occur exactly, so leave out answers that are
+    common words. Null and empty texts on either side overlap with nothing. Repeated documents
     give repeated rows. Other columns are not carried.
     """
     spark = docs.sparkSession
@@ -133,7 +139,8 @@ def benchmark_overlaps(
     for items in _blocks(benchmark, item_key, item_text, block_words):
         column = _overlap_column(spark, items, similarity, enough)
         rows = narrow.withColumn("_found", column("_text")).select(key, F.explode("_found").alias("_found"))
-        part = rows.select(key, *[f"_found.{n}" for n in ("item_id", "start", "length", "matches", "item_start")])
+        item_id = F.col("_found.item_id").cast(items.schema["key"].dataType).alias("item_id")
+        part = rows.select(key, item_id, *[f"_found.{n}" for n in ("start", "length", "matches", "item_start")])
         found = part if found is None else found.unionByName(part)
     return found
 

@@ -50,13 +50,15 @@ def window_hashes(hashes: np.ndarray, width: int, offsets: tuple[int, ...] | Non
     return total
 
 
-def best_stretch(equal: np.ndarray, similarity: float, skipped: np.ndarray | float = 0.0) -> tuple[int, int]:
-    """Start and end of the stretch in which equal words most outweigh changed ones at this similarity.
-
-    Its share of equal words, and that of any beginning or end of it, is ``similarity`` at least.
-    ``skipped`` words of the other text before a position count as changed ones.
-    """
-    loss = similarity / (1 - similarity) - 1e-9
-    balance = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -loss) - loss * skipped)])
-    end = int(np.argmax(balance - np.minimum.accumulate(balance)))
-    return int(np.argmin(balance[: end + 1])), end
+def longest_stretch(equal: np.ndarray, similarity: float) -> tuple[int, int]:
+    """Start and end of the longest stretch whose share of equal words is ``similarity`` at least, without changed ends."""
+    places = np.flatnonzero(equal)
+    if not len(places):
+        return 0, 0
+    loss = similarity / (1 - similarity) - 1e-9 if similarity < 1 else float(len(equal) + 1)
+    balance = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -loss))])
+    # For each end, the first start from which the balance has not fallen.
+    least = np.minimum.accumulate(balance[places])
+    starts = places[np.searchsorted(-least, -balance[places + 1], side="left")]
+    best = int(np.argmax(places - starts))
+    return int(starts[best]), int(places[best]) + 1
