@@ -10,7 +10,9 @@ fits must match closely.
 import numpy as np
 import pytest
 
+from layercake.operators.linear_gd import DescentSetting, fit_descent
 from layercake.plans import linear_models as lm
+from layercake.sources.tables import Tables
 from tests.linear_reference import descent, train_matrix, usable_by_set
 
 
@@ -71,3 +73,16 @@ def test_linear_stack_holdout(spark, small_root, sets):
         elif lab in (0, -1):
             cells["tn"] += 1
     assert (got.tp, got.fp, got.tn, got.fn) == (cells["tp"], cells["fp"], cells["tn"], cells["fn"])
+
+
+def test_first_steps_are_exact(spark, small_root):
+    """Over ten steps rounding can't grow yet, so weights must agree to the last digits."""
+    t = Tables(spark, small_root)
+    widths = lm.binary_widths(t.datasets)
+    train = lm.training_rows(lm.usable_points(t.points, t.datasets))
+    points = usable_by_set(small_root)
+    settings = [DescentSetting("logistic", "l2", 0.01, 10), DescentSetting("hinge", "l1", 0.001, 10)]
+    for fit in fit_descent(train, [(g, s) for g in sorted(widths) for s in settings], widths):
+        s = fit.setting
+        want, steps = descent(*train_matrix(points[fit.group]), s.loss, s.reg_type, s.reg_param, s.max_steps)
+        assert fit.steps == steps and np.allclose(fit.weights, want, rtol=1e-9, atol=1e-9)
