@@ -1,6 +1,7 @@
 """Licence statements in documents: a trained paragraph classifier, confirmed by templates.
 
-Each line of a text is a paragraph, and so are a few lines in a row, as long notices are often wrapped. Multinomial logistic regression over its one, two and three word
+Each line of a text is a paragraph, and so are a few lines in a row where they hold most of a known notice, as long
+notices are often wrapped. Multinomial logistic regression over its one, two and three word
 sequences tells licence families from ordinary text. It learns from well-known notices, alone and inside
 paragraphs of the corpus at hand, and from paragraphs without a licence. Part of these examples is held out:
 a family needs more probability than any wrong answer got there. Below that, or if no template of the
@@ -11,6 +12,7 @@ Everything runs in DataFrame expressions and Spark's own learner, without Python
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from importlib.resources import files
 
@@ -42,6 +44,20 @@ def words(text: str | Column) -> Column:
     return F.filter(F.split(F.lower(text), r"\P{L}+"), lambda w: w != "")
 
 
+def pairs_in(own: Column) -> Column:
+    """The pairs of neighbouring words of an array, repeats included."""
+    return F.filter(F.zip_with(own, F.slice(own, 2, F.size(own)), lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _texts(some: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, sorted(some)))
+
+
 def sequences(own: str, length: int) -> Column:
     """The sequences of ``length`` neighbouring words of an array column, each once."""
     starts = F.sequence(F.lit(1), F.size(own) - length + 1)
@@ -77,8 +93,8 @@ def _features(paragraphs: DataFrame, cues: list[str], vocabulary: list[str]) ->
 def train(docs: DataFrame, text: str = "text") -> LicenceModel:
     """Learn from the notices and from a bounded sample of the corpus's own paragraphs, chosen by a hash.
 
-    Words of the notices that more than one in a hundred of these paragraphs has are no cues. Sequences
-    without a cue are not used, so a paragraph without one is ordinary for certain.
+    Words of the notices that more than one in a hundred of all different paragraphs has are no cues. Sequences
+    without a cue are not used, so a paragraph without one is ordinary for certain. ``docs`` is read three times.
     """
     spark = docs.sparkSession
     notices = spark.createDataFrame([(k, *s) for k, s in enumerate(statements())], "id int, family string, text string")
@@ -88,13 +104,18 @@ def train(docs: DataFrame, text: str = "text") -> LicenceModel:
     known = sorted({r[0] for r in licences.select(F.explode(terms)).distinct().collect()})
 
     paragraphs = docs.select(F.explode(F.split(F.col(f"`{text}`").cast("string"), "\n")).alias("text")).where("length(text) > 20")
-    sample = paragraphs.orderBy(F.xxhash64("text"), "text").limit(ORDINARY_PARAGRAPHS).withColumn("words", words("text"))
+    paragraphs = paragraphs.withColumn("mark", F.xxhash64("text"))
+    marks = paragraphs.select("mark").distinct().orderBy("mark").limit(ORDINARY_PARAGRAPHS)
+    sample = paragraphs.join(F.broadcast(marks), "mark").groupBy("mark").agg(F.min("text").alias("text")).withColumn("words", words("text"))
     triples = F.array(*[F.lit(t) for t in known if t.count(" ") == 2])
     plain = sample.where(~F.arrays_overlap(sequences("words", 3), triples))
     ordinary = cut(plain.select("text", "words", (F.row_number().over(Window.orderBy("text")) - 1).alias("at")))
     size = ordinary.count()
-    seen = ordinary.select(F.explode(F.array_distinct("words")).alias("word")).where(F.col("word").isin(known)).groupBy("word").count()
-    common = {r["word"] for r in seen.where(F.col("count") > max(2, size // 100)).collect()}
+    single = F.array(*[F.lit(t) for t in known if " " not in t], F.lit(""))  # the empty word counts all paragraphs
+    every = paragraphs.withColumn("words", words("text")).where(~F.arrays_overlap(sequences("words", 3), triples))
+    met = every.select("mark", F.explode(F.array_intersect(F.concat("words", F.array(F.lit(""))), single)).alias("word"))
+    seen = {r["word"]: r["n"] for r in met.groupBy("word").agg(F.approx_count_distinct("mark").alias("n")).collect()}
+    common = {word for word, n in seen.items() if n > max(2, seen[""] // 100)}
     cues = sorted({w for term in known for w in term.split()} - common)
     vocabulary = [term for term in known if not common.issuperset(term.split())]
 
@@ -127,7 +148,27 @@ def find_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
     templates = pairs.where(F.col("family") != ORDINARY).groupBy("family").agg(F.collect_list(sequences("words", 2)).alias("templates"))
     split = docs.select(F.col(f"`{key}`").alias("key"), F.monotonically_increasing_id().alias("row"),
                         F.split(F.col(f"`{text}`").cast("string"), "\n").alias("lines"))
-    near = F.transform("lines", lambda line, at: F.struct(line.alias("text"), F.slice("lines", at + 2, LINES - 1).alias("next")))
+    # The template pairs of a line, with the pair across its end, are found once. Lines are put together only where
+    # they hold enough pairs of some template between them, as no other stretch can confirm a family.
+    notices = [own for r in templates.collect() for own in r["templates"] if own]
+    every, each = _texts({pair for own in notices for pair in own}), F.array(*map(_texts, notices))
+
+    def known_pairs(line: Column, at: Column) -> Column:
+        following = F.regexp_extract(F.coalesce(F.get("lines", at + 1), F.lit("")), r"\p{L}+", 0)
+        return F.array_intersect(_once(words(F.concat(line, F.lit(" "), following)), pairs_in), every)
+
+    def hold_notice(own: Column) -> Column:
+        return F.exists(each, lambda notice: F.size(F.array_intersect(notice, own)) >= CONFIRMED * F.size(notice))
+
+    def with_next(known: Column) -> Column:
+        def one(line: Column, at: Column) -> Column:
+            holds = _once(F.flatten(F.slice(known, at + 1, LINES)), lambda own: (F.size(own) > 0) & hold_notice(own))
+            following = F.when(holds, F.slice("lines", at + 2, LINES - 1)).otherwise(F.array().cast("array<string>"))
+            return F.struct(line.alias("text"), following.alias("next"))
+
+        return F.transform("lines", one)
+
+    near = _once(F.transform("lines", known_pairs), with_next)
     lines = split.select("key", "row", F.posexplode(near).alias("paragraph", "near")).select("key", "row", "paragraph", "near.*")
     some = lines.withColumn("words", words("text")).where(F.arrays_overlap("words", F.array(*map(F.lit, model.cues))))
     gap = F.array_position(F.transform("next", lambda line: line.rlike(r"\p{L}")), False)  # a line without words ends a notice
