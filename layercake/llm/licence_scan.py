@@ -44,11 +44,6 @@ def words(text: str | Column) -> Column:
     return F.filter(F.split(F.lower(text), r"\P{L}+"), lambda w: w != "")
 
 
-def pairs_in(own: Column) -> Column:
-    """The pairs of neighbouring words of an array, repeats included."""
-    return F.filter(F.zip_with(own, F.slice(own, 2, F.size(own)), lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
-
-
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` worked out once however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -58,11 +53,13 @@ def _texts(some: Iterable[str]) -> Column:
     return F.array(*map(F.lit, sorted(some)))
 
 
-def sequences(own: str, length: int) -> Column:
-    """The sequences of ``length`` neighbouring words of an array column, each once."""
-    starts = F.sequence(F.lit(1), F.size(own) - length + 1)
-    made = F.transform(starts, lambda at: F.array_join(F.slice(own, at, F.lit(length)), " "))
-    return F.when(F.size(own) >= length, F.array_distinct(made)).otherwise(F.array().cast("array<string>"))
+def sequences(own: str | Column, length: int) -> Column:
+    """The sequences of ``length`` neighbouring words of an array, each once."""
+    own = F.col(own) if isinstance(own, str) else own
+    made = own
+    for k in range(2, length + 1):
+        made = F.zip_with(made, F.slice(own, k, F.size(own)), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.array_distinct(F.filter(made, lambda words: words.isNotNull()))
 
 
 @dataclass
@@ -108,12 +105,17 @@ def train(docs: DataFrame, text: str = "text") -> LicenceModel:
     marks = paragraphs.select("mark").distinct().orderBy("mark").limit(ORDINARY_PARAGRAPHS)
     sample = paragraphs.join(F.broadcast(marks), "mark").groupBy("mark").agg(F.min("text").alias("text")).withColumn("words", words("text"))
     triples = F.array(*[F.lit(t) for t in known if t.count(" ") == 2])
-    plain = sample.where(~F.arrays_overlap(sequences("words", 3), triples))
+    plain = sample.where(_once(words("text"), lambda own: ~F.arrays_overlap(sequences(own, 3), triples)))
     ordinary = cut(plain.select("text", "words", (F.row_number().over(Window.orderBy("text")) - 1).alias("at")))
     size = ordinary.count()
     single = F.array(*[F.lit(t) for t in known if " " not in t], F.lit(""))  # the empty word counts all paragraphs
-    every = paragraphs.withColumn("words", words("text")).where(~F.arrays_overlap(sequences("words", 3), triples))
-    met = every.select("mark", F.explode(F.array_intersect(F.concat("words", F.array(F.lit(""))), single)).alias("word"))
+
+    def known_words(own: Column) -> Column:
+        found = F.array_intersect(F.concat(own, F.array(F.lit(""))), single)
+        return F.when(~F.arrays_overlap(sequences(own, 3), triples), found)
+
+    # An explode that isn't outer gets a filter from Spark that works out the whole array again.
+    met = paragraphs.select("mark", F.explode_outer(_once(words("text"), known_words)).alias("word")).where("word is not null")
     seen = {r["word"]: r["n"] for r in met.groupBy("word").agg(F.approx_count_distinct("mark").alias("n")).collect()}
     common = {word for word, n in seen.items() if n > max(2, seen[""] // 100)}
     cues = sorted({w for term in known for w in term.split()} - common)
@@ -126,6 +128,7 @@ def train(docs: DataFrame, text: str = "text") -> LicenceModel:
     families = sorted({family for family, _ in statements()})
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
     examples = cut(_features(examples.withColumn("label", label), cues, vocabulary).select("words", "label", "features"))
+    examples = examples.coalesce(2)  # a bounded sample, passed over at each step of the fit
     held_out = F.pmod(F.xxhash64("words"), F.lit(5)) == 0
     learner = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=80,
                                  probabilityCol="chances", predictionCol="answer", rawPredictionCol="margins")
@@ -155,7 +158,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
 
     def known_pairs(line: Column, at: Column) -> Column:
         following = F.regexp_extract(F.coalesce(F.get("lines", at + 1), F.lit("")), r"\p{L}+", 0)
-        return F.array_intersect(_once(words(F.concat(line, F.lit(" "), following)), pairs_in), every)
+        return F.array_intersect(_once(words(F.concat(line, F.lit(" "), following)), lambda own: sequences(own, 2)), every)
 
     def hold_notice(own: Column) -> Column:
         return F.exists(each, lambda notice: F.size(F.array_intersect(notice, own)) >= CONFIRMED * F.size(notice))
@@ -169,7 +172,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
         return F.transform("lines", one)
 
     near = _once(F.transform("lines", known_pairs), with_next)
-    lines = split.select("key", "row", F.posexplode(near).alias("paragraph", "near")).select("key", "row", "paragraph", "near.*")
+    lines = split.select("key", "row", F.posexplode_outer(near).alias("paragraph", "near")).select("key", "row", "paragraph", "near.*")
     some = lines.withColumn("words", words("text")).where(F.arrays_overlap("words", F.array(*map(F.lit, model.cues))))
     gap = F.array_position(F.transform("next", lambda line: line.rlike(r"\p{L}")), False)  # a line without words ends a notice
     most = F.when(gap > 0, gap).otherwise(F.size("next") + 1).cast("int")
