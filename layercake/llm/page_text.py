@@ -55,8 +55,11 @@ COMMENT_NAMES = frozenset("comment comments commentlist disqus replies respond d
 ARTICLE_NAMES = frozenset("article main".split())
 CONSTANT_PAGES = 5  # pages that must share a text before it counts as part of the template
 REGION_SHARE = 0.8
+BROADCAST_BYTES = 64 << 20  # regions up to this size go to the pages; beyond it both are shuffled by host
 #: Tags that hold pieces of an article, and so never the whole of it.
 PIECES = "p|h[1-6]|ul|ol|dl|li|dt|dd|pre|blockquote|figure|figcaption|table|thead|tbody|tfoot|tr|caption"
+#: Places of text that articles may well share: headings, and pieces that the template doesn't single out by a class.
+SHAREABLE = rf"/(h[1-6](\..*)?|{PIECES})$"
 
 
 class Block:
@@ -160,7 +163,7 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
 
     Columns: ``host``, ``path`` (tags with their first class, from the root), ``pages`` that have the place,
     ``optional`` (some pages lack it), ``repeated`` (a page has it more than once), ``constant`` (all pages
-    have the same text there), ``apart`` (never article text), ``characters`` and those in ``links``.
+    have the same text there, and it is no heading or plain piece of text that articles may share), ``apart`` (never article text), ``characters`` and those in ``links``.
     """
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +196,8 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
     whole = F.max("pages").over(Window.partitionBy("host"))
     return merged.select(
         "host", "path", "pages", (F.col("pages") < whole).alias("optional"), (F.col("times") > 1).alias("repeated"),
-        ((F.col("low") == F.col("high")) & (F.col("pages") >= CONSTANT_PAGES)).alias("constant"), "apart", "characters", "links",
+        ((F.col("low") == F.col("high")) & (F.col("pages") >= CONSTANT_PAGES) & ~F.col("path").rlike(SHAREABLE)).alias("constant"),
+        "apart", "characters", "links",
     ).where("path != ''")
 
 
@@ -255,7 +259,9 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", into: s
     text. Pages without a host are a host of their own. ``pages`` is read twice.
     """
     host, region, constant, always = (free_name(pages, name) for name in ("host", "region", "constant", "always"))
-    regions = text_regions(cut(infer_wrappers(pages, url, page))).toDF(host, region, constant, always)
+    regions = cut(text_regions(cut(infer_wrappers(pages, url, page))).toDF(host, region, constant, always))
+    size = regions.agg(F.sum(F.length(F.to_json(F.struct("*"))) + 64)).first()[0] or 0
+    regions = F.broadcast(regions) if size <= BROADCAST_BYTES else regions
 
     def texts(own: pa.Array, parts: pa.Array, fixed: pa.Array, everywhere: pa.Array) -> pa.Array:
         rows = zip(own, parts.to_pylist(), fixed.to_pylist(), everywhere.to_pylist())

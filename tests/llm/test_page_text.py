@@ -1,3 +1,6 @@
+import pytest
+
+from layercake.llm import page_text
 from layercake.llm.page_text import extract_text, infer_wrappers, main_text
 from tests.llm.documents import prose
 
@@ -66,4 +69,21 @@ def test_wrappers_count_on_pages_with_article_elements_too(spark):
         pages.append((k, "https://b.example/", f"{teasers[0]}<div class=body><p>{text(k, 90)}</p><h2>More</h2></div>{teasers[1]}"))
     table = spark.createDataFrame(pages, "page_id int, url string, html string")
     rows = {r.page_id: r.text for r in extract_text(table).collect()}
-    assert rows == {k: text(k, 50) for k in range(6)} | {k: text(k, 90) for k in range(10, 16)}
+    assert rows == {k: text(k, 50) for k in range(6)} | {k: f"{text(k, 90)}\n\nMore" for k in range(10, 16)}
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=body>{}</div>"])
+@pytest.mark.parametrize("limit", [page_text.BROADCAST_BYTES, -1])
+def test_headings_that_all_articles_share_stay(spark, monkeypatch, around, limit):
+    monkeypatch.setattr(page_text, "BROADCAST_BYTES", limit)
+
+    def page(k):
+        one, two = (" ".join(prose(s + k, 60).split()) for s in (0, 100))
+        body = around.format(f"<h2 class=part>Background</h2><p>{one}</p><h2>Results</h2><p>{two}</p><ul><li>The end</ul>")
+        return f"<div class=top>The same slogan</div>{body}", f"Background\n\n{one}\n\nResults\n\n{two}\n\nThe end"
+
+    # A host with four pages and one with eight have the same kind of text.
+    pages = [(k, f"https://{'a' if k < 4 else 'b'}.example/", page(k)[0]) for k in range(12)]
+    rows = extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    got = {r.page_id: r.text for r in rows}
+    assert got == {k: page(k)[1] for k in range(12)}
