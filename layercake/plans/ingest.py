@@ -235,7 +235,7 @@ def read_sparse_files(spark: SparkSession, path: str) -> DataFrame:
     pairs = F.when(F.contains("text", F.lit(":")), listed).otherwise(dense)
     rows = lines.withColumn("pairs", pairs).withColumn("all", F.col("pairs.i"))
     error = F.raise_error(F.concat(F.lit("indices that don't ascend in a point file: '"), "text", F.lit("'")))
-    kept = F.when(tp.ascending("all"), F.filter("pairs", lambda p: p["v"] != 0)).otherwise(error.cast(rows.schema["pairs"].dataType))
+    kept = F.when(tp.ascending(F.col("all")), F.filter("pairs", lambda p: p["v"] != 0)).otherwise(error.cast(rows.schema["pairs"].dataType))
     return rows.withColumn("pairs", kept).select(
         "dataset_id", "split", "position", tp.number(F.col("tokens")[0]).alias("label"),
         F.col("pairs.i").alias("indices"), F.col("pairs.v").alias("values"),

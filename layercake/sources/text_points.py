@@ -9,6 +9,8 @@ reason instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +76,14 @@ def parse_dense(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once per row even if ``use`` needs it for every array element.
+
+    The optimizer puts a column's definition wherever the column is used, also into functions over elements.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_sparse_pairs(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """Parse sparse ``label index:value`` lines and keep them sparse, whatever the width.
 
@@ -82,47 +92,69 @@ def parse_sparse_pairs(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """
     sets = datasets.select("dataset_id", "num_features")
     base = distinct_lines(lines).join(sets, "dataset_id", "left").withColumn("_text", cleaned(F.col("line")))
-    base = base.filter(F.col("_text") != "").withColumn("_tok", tokens(F.col("_text")))
-    base = base.withColumn("_pairs", F.slice("_tok", 2, F.size("_tok")))
-    base = base.withColumn("_idx", F.transform("_pairs", lambda p: F.split(p, ":")[0].try_cast("int")))
-    in_range = F.forall("_idx", lambda i: i.isNotNull() & (i >= 1) & (i <= F.col("num_features")))
-    reason = (
-        F.when(F.col("num_features").isNull(), F.lit("unknown_dataset"))
-        .when(split_of(F.col("file_path")).isNull(), F.lit("unknown_split"))
-        .when(~F.col("_tok")[0].rlike(DECIMAL_PATTERN), F.lit("bad_label"))
-        .when(~F.forall("_pairs", lambda p: p.rlike(SPARSE_TOKEN_PATTERN)), F.lit("bad_token"))
-        .when(~in_range, F.lit("index_out_of_range"))
-        .when(~ascending("_idx"), F.lit("index_not_ascending"))
-    )
-    values = F.transform("_pairs", lambda p: F.split(p, ":")[1].try_cast("double"))
-    return base.withColumn("reason", reason).select(
+
+    def parsed(tok: Column) -> Column:
+        pairs = F.slice(tok, 2, F.size(tok))
+        return once(
+            F.transform(pairs, lambda p: F.split(p, ":")[0].try_cast("int")),
+            lambda idx: once(broken_rule(tok, pairs, idx), lambda reason: F.struct(
+                reason.alias("reason"),
+                F.when(reason.isNull(), tok[0].try_cast("double")).alias("label"),
+                F.when(reason.isNull(), F.transform(idx, lambda i: i - 1)).alias("indices"),
+                F.when(reason.isNull(), F.transform(pairs, lambda p: F.split(p, ":")[1].try_cast("double"))).alias("values"),
+            )),
+        )
+
+    return base.filter(F.col("_text") != "").withColumn("_parsed", once(tokens(F.col("_text")), parsed)).select(
         "line_id",
         "dataset_id",
         "file_path",
         "line_no",
         split_of(F.col("file_path")).alias("split"),
         "num_features",
-        F.when(F.col("reason").isNull(), F.col("_tok")[0].try_cast("double")).alias("label"),
-        F.when(F.col("reason").isNull(), F.transform("_idx", lambda i: i - 1)).alias("indices"),
-        F.when(F.col("reason").isNull(), values).alias("values"),
-        "reason",
+        "_parsed.label",
+        "_parsed.indices",
+        "_parsed.values",
+        "_parsed.reason",
         "line",
     )
 
 
-def ascending(indices: str) -> Column:
+def broken_rule(tok: Column, pairs: Column, idx: Column) -> Column:
+    """The first rule that a sparse line breaks, or null."""
+    in_range = F.forall(idx, lambda i: i.isNotNull() & (i >= 1) & (i <= F.col("num_features")))
+    return (
+        F.when(F.col("num_features").isNull(), F.lit("unknown_dataset"))
+        .when(split_of(F.col("file_path")).isNull(), F.lit("unknown_split"))
+        .when(~tok[0].rlike(DECIMAL_PATTERN), F.lit("bad_label"))
+        .when(~F.forall(pairs, lambda p: p.rlike(SPARSE_TOKEN_PATTERN)), F.lit("bad_token"))
+        .when(~in_range, F.lit("index_out_of_range"))
+        .when(~ascending(idx), F.lit("index_not_ascending"))
+    )
+
+
+def ascending(indices: Column) -> Column:
     """Whether each index is greater than the one before it."""
-    later = F.sequence(F.lit(1), F.greatest(F.size(indices) - 1, F.lit(1)))
-    return F.forall(later, lambda k: (F.size(indices) < 2) | (F.get(F.col(indices), k) > F.get(F.col(indices), k - 1)))
+
+    def rising(own: Column) -> Column:
+        later = F.sequence(F.lit(1), F.greatest(F.size(own) - 1, F.lit(1)))
+        return F.forall(later, lambda k: (F.size(own) < 2) | (F.get(own, k) > F.get(own, k - 1)))
+
+    return once(indices, rising)
 
 
 def parse_sparse(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """The lines of :func:`parse_sparse_pairs` with dense ``features`` of the declared width."""
-    at = F.transform(F.sequence(F.lit(0), F.greatest(F.col("num_features") - 1, F.lit(0))), lambda j: F.array_position("indices", j))
-    dense = F.transform(at, lambda k: F.when(k > 0, F.get("values", (k - 1).cast("int"))).otherwise(F.lit(0.0)))
+
+    def dense(row: Column) -> Column:
+        at, values = row["at"], row["values"]  # ``at`` ends with the width, so the last run of zeros fills it up
+        skipped = F.transform(at, lambda i, k: F.array_repeat(F.lit(0.0), i - F.when(k > 0, F.get(at, k - 1) + 1).otherwise(F.lit(0))))
+        return F.flatten(F.transform(skipped, lambda zeros, k: F.concat(zeros, F.slice(values, k + 1, F.lit(1)))))
+
+    listed = F.struct(F.concat("indices", F.array("num_features")).alias("at"), "values")
     return parse_sparse_pairs(lines, datasets).select(
         "line_id", "dataset_id", "file_path", "line_no", "split", "label",
-        F.when(F.col("reason").isNull(), dense).alias("features"), "reason", "line",
+        F.when(F.col("reason").isNull(), once(listed, dense)).alias("features"), "reason", "line",
     )
 
 

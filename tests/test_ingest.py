@@ -4,11 +4,12 @@ import glob
 import math
 import os
 import re
+import time
 
 import pytest
 
 from layercake.plans import ingest
-from layercake.sources import stores
+from layercake.sources import stores, text_points
 from tests.conftest import assert_same_rows, sql_rows
 
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -89,3 +90,14 @@ def test_write_dense_points_round_trip(spark, odd_root, tmp_path):
     split = folder.rsplit("split=", 1)[1]
     expected = [lines[rid].line for rid in sorted(lines) if lines[rid].dataset_id == ds and lines[rid].split == split]
     assert text == expected
+
+
+def test_wide_sparse_lines_take_no_longer_than_their_length(spark):
+    width, values = 1000, [k / 4 for k in range(1000)]
+    text = "1 " + " ".join(f"{k + 1}:{v}" for k, v in enumerate(values) if k % 50)
+    lines = spark.createDataFrame([(n, 1, "a.train", n, text) for n in range(8)], "line_id long, dataset_id long, file_path string, line_no long, line string")
+    datasets = spark.createDataFrame([(1, width)], "dataset_id long, num_features int")
+    began = time.monotonic()
+    rows = text_points.parse_sparse(lines, datasets).where("reason is null").select("features").collect()
+    assert [r.features for r in rows] == [[v if k % 50 else 0.0 for k, v in enumerate(values)]] * 8
+    assert time.monotonic() - began < 30  # working out the line anew for each feature takes minutes
