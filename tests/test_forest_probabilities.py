@@ -1,7 +1,10 @@
 """Class probabilities from leaf shares equal following every point through every tree."""
 
+import re
+
 import pytest
 
+from layercake.operators.tree_walk import leaf_shares
 from layercake.plans.model_scoring import forest_probabilities, score_tree_ensemble, tree_leaf_assignment
 from layercake.sources.tables import Tables
 
@@ -45,3 +48,9 @@ def test_models_without_nodes_keep_their_points(spark, small_root, tmp_path):
     for job in score_tree_ensemble, forest_probabilities:
         rows = job(spark, str(tmp_path)).where(f"model_id = {lost.model_id}").collect()
         assert len(rows) == t.points.where(f"dataset_id = {lost.dataset_id}").count() and all(r.prediction is None for r in rows)
+
+
+def test_leaf_shares_are_counted_without_joining_points(spark, small_root):
+    t = Tables(spark, small_root)
+    shares = leaf_shares(t.points, t.tree_nodes, t.models, t.datasets)
+    assert not re.search(r"(Join|hashpartitioning)\W*row_id", shares._jdf.queryExecution().executedPlan().toString())
