@@ -31,6 +31,7 @@ from layercake.session import job_dir
 from layercake.sources import stores
 
 DEFAULT_PARALLELISM = 8
+TREE_ROWS_PER_TASK = 4_000_000  # rows x trees, some seconds of work
 NODE_SCHEMA = "tree_id int, node_id int, feature int, threshold double, left_id int, right_id int, prediction double, tree_weight double"
 
 
@@ -117,6 +118,16 @@ def multinomial(reg_type: str, reg_param: float, max_iter: int = 100, tol: float
     )
 
 
+def spread(train: DataFrame, rows: int, trees: int) -> DataFrame:
+    """``train`` in enough tasks for a forest of so many trees.
+
+    Files are cut by size, but a large forest works long on every row: a small file can keep one task busy for
+    minutes. More tasks than cores would only add to the sums that each task sends for every node.
+    """
+    tasks = min(train.sparkSession.sparkContext.defaultParallelism, -(-rows * trees // TREE_ROWS_PER_TASK))
+    return train.repartition(tasks) if tasks > 1 and tasks > train.rdd.getNumPartitions() else train
+
+
 def model_folder(spark: SparkSession, estimator: Estimator, train: DataFrame, state: str) -> str:
     """Where the node table of ``estimator`` fitted on ``train``, whose rows are known as ``state``, is kept."""
     settings = sorted((param.name, str(value)) for param, value in estimator.extractParamMap().items())
@@ -134,6 +145,8 @@ def saved_nodes(spark: SparkSession, estimator: Estimator, train: DataFrame, sta
     done = stores.completed_children(spark, folder)
     if done:
         return done[0]
+    if isinstance(estimator, RandomForestClassifier):
+        train = spread(train, int(state.split("-")[0]), estimator.getNumTrees())
     # The model stays in the JVM. Its Python form would wrap every tree, which takes longer than the fit.
     model = estimator._fit_java(train)
     files = stores.fresh_dir(spark, "fitted-models")

@@ -80,3 +80,12 @@ def test_one_training_class_gives_finite_intercepts():
     found = tm.finite_intercepts(np.array([np.inf, -np.inf, -np.inf]))
     assert np.isfinite(found).all() and abs(found.sum()) < 1e-9 and found[0] > found[1] + 40
     assert np.allclose(tm.finite_intercepts(np.array([1.0, 2.0, 3.0])), [-1, 0, 1])
+
+
+def test_large_forests_use_more_tasks_than_files(spark, tmp_path):
+    spark.range(20_000).selectExpr("id % 2.0 as label", "array(double(id)) as features").coalesce(1).write.parquet(str(tmp_path / "rows"))
+    train = ml_fits.with_classes(ml_fits.vectors(spark.read.parquet(str(tmp_path / "rows"))), 2)
+    wide = ml_fits.spread(train, 20_000, 1000)
+    assert wide.rdd.getNumPartitions() == 5 and wide.count() == 20_000
+    assert wide.schema["label"].metadata == train.schema["label"].metadata
+    assert ml_fits.spread(train, 20_000, 100) is train
